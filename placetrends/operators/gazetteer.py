@@ -77,13 +77,19 @@ def build_gazetteer(places: DataFrame, states: DataFrame, county_fixes: DataFram
     return gazetteer_with_state_names(deduped, states, county_fixes).select(*GAZETTEER_COLUMNS)
 
 
-def place_aliases(gaz_named: DataFrame) -> DataFrame:
-    """Six lower-cased spellings per place: name with state code or state name,
-    joined by ``', '``, ``','`` or ``' '``. Needs ``state_name``."""
-    n, c, s = F.lower("name"), F.lower("state_code"), F.lower("state_name")
+def alias_forms(name="name", state_code="state_code", state_name="state_name"):
+    """The six lower-cased spellings of a place with its state, as an array."""
+    n, c, s = F.lower(name), F.lower(state_code), F.lower(state_name)
     forms = [F.concat(n, F.lit(sep), x) for x in (c, s) for sep in (", ", ",", " ")]
+    return F.array_distinct(F.array(*forms))
+
+
+def place_aliases(gaz_named: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Six lower-cased spellings per place: name with state code or state name,
+    joined by ``', '``, ``','`` or ``' '``. Needs ``state_name``. ``extra``
+    names gazetteer columns to carry along, so callers need no second join."""
     return gaz_named.select(
-        F.explode(F.array_distinct(F.array(*forms))).alias("alias"), "geonameid"
+        F.explode(alias_forms()).alias("alias"), "geonameid", *(extra or [])
     ).where(F.col("alias").isNotNull())
 
 

@@ -10,7 +10,7 @@ posts keeps every join here small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrends.operators.gazetteer import largest_place_per_name, place_aliases
@@ -29,7 +29,7 @@ def _place_fields(gaz: DataFrame) -> DataFrame:
 def match_city_state(counts: DataFrame, gaz_named: DataFrame) -> DataFrame:
     """Locations equal to one of a place's six name-and-state spellings; one row
     per (location, place)."""
-    lookup = place_aliases(gaz_named).join(_place_fields(gaz_named), "geonameid")
+    lookup = place_aliases(gaz_named, ["std_location", "population", "fips"])
     return counts.join(F.broadcast(lookup), counts["location"] == lookup["alias"]).select(*MAPPING_COLUMNS)
 
 
@@ -57,6 +57,31 @@ def merge_mappings(city_state: DataFrame, city: DataFrame, crowd: DataFrame) ->
     return exact.unionByName(rest)
 
 
+def exact_lookup(gaz_named: DataFrame) -> DataFrame:
+    """One table of every exact key: the six name-and-state spellings of each
+    place and the lower-cased name of the most populous place per name. Both
+    derive from the gazetteer, whose size is fixed by the place dump, so the
+    table is safe to broadcast."""
+    fields = ["geonameid", "std_location", "population", "fips"]
+    aliases = place_aliases(gaz_named, fields[1:]).select(F.col("alias").alias("_key"), *fields)
+    names = largest_place_per_name(gaz_named.select(*[c for c in gaz_named.columns if c != "state_name"]))
+    return aliases.unionByName(names.select(F.lower("name").alias("_key"), *fields))
+
+
+def resolve_locations(counts: DataFrame, gaz_named: DataFrame, consensus: DataFrame) -> DataFrame:
+    """The merged mapping in one pass over the location counts: one broadcast
+    join to every exact key, one join to the crowd lookup, and a per-location
+    window that keeps crowd rows only where no exact row exists. Same rows as
+    ``merge_mappings`` of the three matchers."""
+    exact = counts.join(F.broadcast(exact_lookup(gaz_named)), counts["location"] == F.col("_key"))
+    exact = exact.select(*MAPPING_COLUMNS, F.lit(0).alias("_tier"))
+    gaz = gaz_named.select("geonameid", "std_location", "population", "fips")
+    crowd = match_crowd(counts, consensus, gaz).withColumn("_tier", F.lit(1))
+    both = exact.unionByName(crowd)
+    best = F.min("_tier").over(Window.partitionBy("location"))
+    return both.withColumn("_best", best).where(F.col("_tier") == F.col("_best")).select(*MAPPING_COLUMNS)
+
+
 def drop_region_names(mapping: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Rows whose whole location is not a blocked country or state name."""
     return mapping.join(F.broadcast(blocklist.select("location")), "location", "left_anti")

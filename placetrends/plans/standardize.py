@@ -51,8 +51,13 @@ class Standardization:
     # --- location counts -------------------------------------------------
     @cached_property
     def activity(self) -> DataFrame:
-        a = locations.location_activity(located_posts(self.posts))
-        return materialize(a) if self.checkpoint else a
+        """Located posts; when the run checkpoints, their summary per (spelling,
+        user, zone) written to the work folder, which all three location
+        counts then read instead of the posts."""
+        located = located_posts(self.posts)
+        if not self.checkpoint:
+            return located
+        return materialize(locations.location_activity(located), "location_activity")
 
     @cached_property
     def us_activity(self) -> DataFrame:
@@ -115,7 +120,7 @@ class Standardization:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return matching.merge_mappings(self.city_state, self.city, self.crowd)
+        return matching.resolve_locations(self.counts, self.gaz_named, self.consensus)
 
     @cached_property
     def mapping(self) -> DataFrame:

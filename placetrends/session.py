@@ -34,17 +34,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/placetrends/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the work folder unless the context already has one."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/rdd")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage, so a
-    lost executor does not recompute the whole upstream plan."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared work
+    folder and read it back: the plan runs once, its lineage is cut, and a lost
+    executor re-reads the table instead of recomputing the upstream plan."""
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

@@ -4,45 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns each table is read with; selecting them by name pins the layout the
-# operators rely on and lets the scan prune everything else.
-TABLE_COLUMNS: dict[str, list[str]] = {
-    "posts": [
-        "tweet_id", "user_screen_name", "tweet_created_at", "tweet_text", "user_id",
-        "user_name", "user_description", "user_profile_image_url", "user_url",
-        "user_followers_count", "user_friends_count", "user_statuses_count",
-        "user_location", "user_lang", "user_time_zone", "place_id", "place_name",
-        "place_full_name", "place_type", "place_country_code",
-        "place_bounding_box_coordinates",
-    ],
-    "raw_posts": ["file_name", "line_no", "value"],
-    "votes": [
-        "assignment_id", "hit_id", "worker_id", "accept_time", "submit_time",
-        "input_location", "input_display_string", "input_time_zone",
-        "input_user_count", "answer_category", "answer_geonameid", "answer_comment",
-    ],
-    "places": [
-        "geonameid", "name", "asciiname", "alternatenames", "latitude", "longitude",
-        "feature_class", "feature_code", "country_code", "cc2", "admin1_code",
-        "admin2_code", "admin3_code", "admin4_code", "population", "elevation", "dem",
-        "timezone", "modification_date",
-    ],
-    "states": ["state_fips", "state_code", "state_name", "state_ns"],
-    "countries": [
-        "iso", "iso3", "iso_numeric", "fips", "country", "capital", "area_sq_km",
-        "population", "continent", "tld", "currency_code", "currency_name", "phone",
-        "postal_code_format", "postal_code_regex", "languages", "geonameid",
-        "neighbours", "equivalent_fips_code",
-    ],
-    "map_regions": [
-        "fips", "name", "state_code", "min_lon", "min_lat", "max_lon", "max_lat",
-        "ring_lon", "ring_lat",
-    ],
-    "county_indicators": ["fips", "period", "unemployment_rate", "labor_force"],
-    "titles": ["title", "norm_title", "page_from", "page_to"],
-    "stopwords": ["word"],
-    "overrides": ["location", "geonameid"],
-    "county_fixes": ["geonameid", "fips"],
+# Declared schema of each input table. Reading with a declared schema pins the
+# layout the operators rely on, skips schema inference, and lets the scan prune
+# every column a query does not use.
+TABLE_SCHEMAS: dict[str, str] = {
+    "posts": (
+        "tweet_id bigint, user_screen_name string, tweet_created_at string, tweet_text string, "
+        "user_id bigint, user_name string, user_description string, user_profile_image_url string, "
+        "user_url string, user_followers_count int, user_friends_count int, user_statuses_count int, "
+        "user_location string, user_lang string, user_time_zone string, place_id string, "
+        "place_name string, place_full_name string, place_type string, place_country_code string, "
+        "place_bounding_box_coordinates string"
+    ),
+    "raw_posts": "file_name string, line_no bigint, value string",
+    "votes": (
+        "assignment_id string, hit_id string, worker_id string, accept_time timestamp, "
+        "submit_time timestamp, input_location string, input_display_string string, "
+        "input_time_zone string, input_user_count bigint, answer_category string, "
+        "answer_geonameid string, answer_comment string"
+    ),
+    "places": (
+        "geonameid bigint, name string, asciiname string, alternatenames string, latitude double, "
+        "longitude double, feature_class string, feature_code string, country_code string, "
+        "cc2 string, admin1_code string, admin2_code string, admin3_code string, admin4_code string, "
+        "population bigint, elevation int, dem int, timezone string, modification_date date"
+    ),
+    "states": "state_fips string, state_code string, state_name string, state_ns string",
+    "countries": (
+        "iso string, iso3 string, iso_numeric int, fips string, country string, capital string, "
+        "area_sq_km double, population bigint, continent string, tld string, currency_code string, "
+        "currency_name string, phone string, postal_code_format string, postal_code_regex string, "
+        "languages string, geonameid bigint, neighbours string, equivalent_fips_code string"
+    ),
+    "map_regions": (
+        "fips string, name string, state_code string, min_lon double, min_lat double, "
+        "max_lon double, max_lat double, ring_lon array<double>, ring_lat array<double>"
+    ),
+    "county_indicators": "fips string, period date, unemployment_rate double, labor_force bigint",
+    "titles": "title string, norm_title string, page_from bigint, page_to bigint",
+    "stopwords": "word string",
+    "overrides": "location string, geonameid bigint",
+    "county_fixes": "geonameid bigint, fips string",
 }
 
 
@@ -52,9 +54,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared columns."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    cols = TABLE_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(base_dir, name))
 
 
 class Tables:
@@ -63,8 +65,11 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.base_dir, name)
+        return self._read[name]
