@@ -195,3 +195,213 @@ def county_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def place_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = Standardization(spark, base_dir)
     return mt.place_user_counts(run.mapping, run.gaz)
+
+
+# --- reference SQL ---------------------------------------------------------------
+# Independent DuckDB formulations over the input tables registered as views under
+# their own names; the tests compare each query with its statement.
+
+US_ZONES_SQL_LIST = ", ".join("'" + z + "'" for z in po.US_TIME_ZONES)
+_PRESENT = "({c} IS NOT NULL AND {c} <> '' AND {c} <> 'NULL')"
+
+LOCATED_POSTS_SQL = f"""
+SELECT tweet_id, user_id, user_location, user_time_zone, lower(user_location) AS location
+FROM posts WHERE {_PRESENT.format(c='user_location')}
+"""
+
+US_ZONE_POSTS_SQL = f"""
+SELECT tweet_id, user_id, user_location, user_time_zone FROM posts
+WHERE user_time_zone IN ({US_ZONES_SQL_LIST})
+"""
+
+LOCATION_POST_COUNTS_SQL = f"""
+SELECT location, count(*) AS post_count FROM ({LOCATED_POSTS_SQL}) GROUP BY location
+"""
+
+LOCATION_USER_COUNTS_SQL = f"""
+SELECT lower(user_location) AS location, count(*) AS user_count
+FROM (SELECT DISTINCT user_location, user_id FROM posts
+      WHERE {_PRESENT.format(c='user_location')} AND user_id IS NOT NULL)
+GROUP BY 1
+"""
+
+US_LOCATION_USER_COUNTS_SQL = f"""
+SELECT lower(user_location) AS location, count(*) AS user_count
+FROM (SELECT DISTINCT user_location, user_id FROM posts
+      WHERE {_PRESENT.format(c='user_location')} AND user_id IS NOT NULL
+        AND user_time_zone IN ({US_ZONES_SQL_LIST}))
+GROUP BY 1
+"""
+
+FOLDED_LOCATION_USER_COUNTS_SQL = f"""
+SELECT lower(user_location) AS location, count(DISTINCT user_id) AS user_count
+FROM posts WHERE {_PRESENT.format(c='user_location')} AND user_id IS NOT NULL
+  AND user_time_zone IN ({US_ZONES_SQL_LIST})
+GROUP BY 1
+"""
+
+TOTAL_USERS_SQL = f"""
+SELECT CAST(coalesce(sum(user_count), 0) AS BIGINT) AS total_users FROM ({LOCATION_USER_COUNTS_SQL})
+"""
+
+MODAL_TIME_ZONE_SQL = f"""
+SELECT location, time_zone FROM (
+  SELECT location, user_time_zone AS time_zone,
+         row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, user_time_zone) AS rn
+  FROM ({LOCATED_POSTS_SQL}) WHERE user_time_zone IN ({US_ZONES_SQL_LIST})
+  GROUP BY location, user_time_zone) WHERE rn = 1
+"""
+
+MODAL_DISPLAY_STRING_SQL = f"""
+SELECT location, display_string FROM (
+  SELECT location, user_location AS display_string,
+         row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, user_location) AS rn
+  FROM ({LOCATED_POSTS_SQL}) GROUP BY location, user_location) WHERE rn = 1
+"""
+
+LOCATION_LONG_TAIL_SQL = f"""
+WITH c AS ({US_LOCATION_USER_COUNTS_SQL}),
+h AS (SELECT user_count, count(*) AS locations, user_count * count(*) AS users FROM c GROUP BY user_count)
+SELECT user_count, locations, users,
+       (SELECT CAST(sum(users) AS DOUBLE) FROM h h2 WHERE h2.user_count >= h.user_count)
+         / (SELECT CAST(sum(users) AS DOUBLE) FROM h) AS cumulative_share
+FROM h
+"""
+
+TOP_RAW_LOCATIONS_SQL = f"""
+SELECT user_location, count(*) AS post_count FROM posts WHERE {_PRESENT.format(c='user_location')}
+GROUP BY user_location ORDER BY post_count DESC, user_location LIMIT 100
+"""
+
+KEYWORD_TAGGED_POSTS_SQL = """
+SELECT tweet_id, 'cold' AS keyword FROM posts WHERE regexp_matches(lower(tweet_text), 'cold')
+UNION ALL
+SELECT tweet_id, 'warm' AS keyword FROM posts WHERE regexp_matches(lower(tweet_text), 'warm')
+"""
+
+GPS_LOCATED_POSTS_SQL = r"""
+WITH m AS (
+  SELECT tweet_id, user_id,
+         regexp_extract(user_location, '(?i)^\s*(ÜT|iPhone): *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)), *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$', ['marker', 'lat', 'lon']) AS g
+  FROM posts)
+SELECT tweet_id, user_id, CASE WHEN lower(g.marker) = 'iphone' THEN 'iphone' ELSE 'ut' END AS marker,
+       CAST(g.lat AS DOUBLE) AS latitude, CAST(g.lon AS DOUBLE) AS longitude
+FROM m WHERE g.marker <> '' AND CAST(g.lat AS DOUBLE) BETWEEN -90 AND 90
+  AND CAST(g.lon AS DOUBLE) BETWEEN -180 AND 180
+"""
+
+# Lookups and matching.
+POPULATED_PLACES_SQL = """
+SELECT geonameid, name, latitude, longitude, country_code, cc2, admin1_code AS state_code,
+       admin2_code AS county, population
+FROM places WHERE country_code = 'US' AND starts_with(feature_code, 'PPL') AND population > 0
+"""
+
+DEDUPE_PLACES_SQL = f"""
+SELECT geonameid, name, latitude, longitude, country_code, cc2, state_code, county, population FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, state_code ORDER BY geonameid) AS rn
+  FROM ({POPULATED_PLACES_SQL})) WHERE rn = 1
+"""
+
+_GAZ_NAMED_SQL = f"""
+SELECT d.*, coalesce(f.fips, CASE WHEN d.county IS NOT NULL AND trim(d.county) <> ''
+                                  THEN s.state_fips || d.county END) AS fips,
+       lower(d.name || ', ' || d.state_code) AS std_location,
+       lower(d.name || ', ' || s.state_name) AS std_full_location, s.state_name
+FROM ({DEDUPE_PLACES_SQL}) d JOIN states s ON d.state_code = s.state_code
+LEFT JOIN county_fixes f ON d.geonameid = f.geonameid
+"""
+
+GAZETTEER_SQL = f"""
+SELECT geonameid, name, latitude, longitude, country_code, cc2, state_code, county, population,
+       fips, std_location, std_full_location FROM ({_GAZ_NAMED_SQL})
+"""
+
+PLACE_ALIASES_SQL = f"""
+SELECT DISTINCT alias, geonameid FROM (
+  SELECT unnest([lower(name) || ', ' || lower(state_code), lower(name) || ',' || lower(state_code),
+                 lower(name) || ' ' || lower(state_code), lower(name) || ', ' || lower(state_name),
+                 lower(name) || ',' || lower(state_name), lower(name) || ' ' || lower(state_name)]) AS alias,
+         geonameid
+  FROM ({_GAZ_NAMED_SQL})) WHERE alias IS NOT NULL
+"""
+
+LARGEST_PLACE_PER_NAME_SQL = f"""
+SELECT geonameid, name, latitude, longitude, country_code, cc2, state_code, county, population,
+       fips, std_location, std_full_location FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY population DESC, geonameid) AS rn
+  FROM ({GAZETTEER_SQL})) WHERE rn = 1
+"""
+
+REGION_BLOCKLIST_SQL = """
+SELECT DISTINCT location FROM (
+  SELECT lower(country) AS location FROM countries UNION ALL SELECT lower(state_name) FROM states)
+WHERE location IS NOT NULL AND location NOT IN ('district of columbia', 'new york')
+"""
+
+CROWD_PLURALITY_SQL = r"""
+WITH a AS (SELECT input_location AS location, coalesce(answer_geonameid, '') AS answer, count(*) AS n
+           FROM votes WHERE answer_category = 'city' GROUP BY 1, 2),
+w AS (SELECT location, regexp_replace(answer, '^\s+|\s+$', '', 'g') AS answer FROM (
+        SELECT *, row_number() OVER (PARTITION BY location ORDER BY n DESC, answer) AS rn FROM a) WHERE rn = 1)
+SELECT location, TRY_CAST(answer AS BIGINT) AS geonameid FROM w
+WHERE regexp_full_match(answer, '[+-]?[0-9]+') AND TRY_CAST(answer AS BIGINT) IS NOT NULL
+"""
+
+CROWD_CONSENSUS_SQL = f"""
+SELECT p.location, coalesce(o.geonameid, p.geonameid) AS geonameid
+FROM ({CROWD_PLURALITY_SQL}) p LEFT JOIN overrides o ON p.location = o.location
+WHERE o.geonameid IS NULL OR o.geonameid <> 0
+"""
+
+_MAPPING_CTES = f"""
+WITH counts AS ({US_LOCATION_USER_COUNTS_SQL}),
+gaz AS ({_GAZ_NAMED_SQL}),
+aliases AS ({PLACE_ALIASES_SQL}),
+largest AS ({LARGEST_PLACE_PER_NAME_SQL}),
+consensus AS ({CROWD_CONSENSUS_SQL}),
+city_state AS (
+  SELECT DISTINCT c.location, g.std_location, c.user_count, g.geonameid, g.population, g.fips
+  FROM counts c JOIN aliases a ON c.location = a.alias JOIN gaz g ON a.geonameid = g.geonameid),
+city AS (
+  SELECT c.location, l.std_location, c.user_count, l.geonameid, l.population, l.fips
+  FROM counts c JOIN largest l ON c.location = lower(l.name)),
+crowd AS (
+  SELECT c.location, g.std_location, c.user_count, g.geonameid, g.population, g.fips
+  FROM counts c JOIN consensus k ON c.location = k.location JOIN gaz g ON k.geonameid = g.geonameid),
+merged AS (
+  SELECT * FROM city_state UNION ALL SELECT * FROM city
+  UNION ALL SELECT * FROM crowd WHERE location NOT IN (SELECT location FROM city_state UNION SELECT location FROM city)),
+blocklist AS ({REGION_BLOCKLIST_SQL}),
+mapping AS (SELECT * FROM merged WHERE location NOT IN (SELECT location FROM blocklist)),
+unmatched AS (SELECT location, user_count FROM counts WHERE location NOT IN (SELECT location FROM mapping)),
+queue AS (
+  SELECT u.location, d.display_string, t.time_zone, u.user_count
+  FROM unmatched u JOIN ({MODAL_TIME_ZONE_SQL}) t ON u.location = t.location
+  JOIN ({MODAL_DISPLAY_STRING_SQL}) d ON u.location = d.location)
+"""
+
+MATCH_CITY_STATE_SQL = _MAPPING_CTES + "SELECT * FROM city_state"
+MATCH_CITY_SQL = _MAPPING_CTES + "SELECT * FROM city"
+MATCH_CROWD_SQL = _MAPPING_CTES + "SELECT * FROM crowd"
+MERGE_MAPPINGS_SQL = _MAPPING_CTES + "SELECT * FROM merged"
+DROP_REGION_NAMES_SQL = _MAPPING_CTES + "SELECT * FROM mapping"
+UNIQUE_LOCATION_MAPPING_SQL = _MAPPING_CTES + """
+SELECT location, std_location, user_count, geonameid, population, fips FROM (
+  SELECT *, row_number() OVER (PARTITION BY location ORDER BY population DESC, geonameid) AS rn
+  FROM mapping) WHERE rn = 1
+"""
+UNMATCHED_LOCATIONS_SQL = _MAPPING_CTES + "SELECT * FROM unmatched"
+REVIEW_QUEUE_SQL = _MAPPING_CTES + "SELECT * FROM queue ORDER BY user_count DESC, location"
+REVIEW_BATCH_EXPORT_SQL = _MAPPING_CTES + """
+SELECT * FROM queue WHERE NOT contains(location, 'üt:') ORDER BY user_count DESC, location LIMIT 8000
+"""
+COUNTY_USER_COUNTS_SQL = _MAPPING_CTES + """
+SELECT fips, CAST(sum(user_count) AS BIGINT) AS user_count FROM mapping WHERE fips IS NOT NULL
+GROUP BY fips ORDER BY user_count DESC, fips
+"""
+PLACE_USER_COUNTS_SQL = _MAPPING_CTES + """
+SELECT m.geonameid, g.name, g.state_code, CAST(sum(m.user_count) AS BIGINT) AS user_count
+FROM mapping m LEFT JOIN gaz g ON m.geonameid = g.geonameid
+GROUP BY m.geonameid, g.name, g.state_code ORDER BY user_count DESC, m.geonameid
+"""
