@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # The feed writes this literal for an absent text value.
 MISSING_MARKER = "NULL"
 
-# White space at either end of a feed field, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every white-space character (Unicode), stripped from both ends of feed fields.
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def col(c: str | Column) -> Column:
@@ -37,13 +37,12 @@ def location_key(c: str | Column) -> Column:
 def clean_feed_text(c: str | Column) -> Column:
     """Tabs, line feeds and carriage returns become spaces, then white space at
     both ends is removed; an empty result is null."""
-    s = F.regexp_replace(col(c), "[\t\n\r]", " ")
-    s = F.regexp_replace(s, _EDGE_SPACE, "")
+    s = F.trim(F.translate(col(c), "\t\n\r", "   "), F.lit(WHITE_SPACE))
     return F.when(s != "", s)
 
 
 def strip_white_space(c: str | Column) -> Column:
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_integer_text(c: str | Column) -> Column:

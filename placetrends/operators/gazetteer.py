@@ -102,9 +102,15 @@ def largest_place_per_name(gaz: DataFrame) -> DataFrame:
     )
 
 
-def region_blocklist(countries: DataFrame, states: DataFrame, keep=KEPT_STATE_NAMES) -> DataFrame:
-    """Lower-cased country and state names too broad to count as a city."""
+def region_names(countries: DataFrame, states: DataFrame, keep=KEPT_STATE_NAMES) -> DataFrame:
+    """Lower-cased country and state names too broad to count as a city, with
+    repeats (enough for an anti join)."""
     names = countries.select(F.lower("country").alias("location")).unionByName(
         states.select(F.lower("state_name").alias("location"))
     )
-    return names.where(F.col("location").isNotNull() & ~F.col("location").isin(list(keep))).distinct()
+    return names.where(F.col("location").isNotNull() & ~F.col("location").isin(list(keep)))
+
+
+def region_blocklist(countries: DataFrame, states: DataFrame, keep=KEPT_STATE_NAMES) -> DataFrame:
+    """The distinct blocked names, one row each."""
+    return region_names(countries, states, keep).distinct()

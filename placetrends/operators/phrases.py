@@ -60,7 +60,8 @@ def _gram_rows(tok: DataFrame, unigrams: bool, sizes) -> DataFrame:
 
 
 def _drop_stopword_unigrams(grams: DataFrame, stopwords: DataFrame) -> DataFrame:
-    stop = small_side(stopwords.select(F.col("word").alias("_stop")).distinct())
+    # The stopword list is a fixed lookup table of a few hundred words.
+    stop = F.broadcast(stopwords.select(F.col("word").alias("_stop")))
     cond = (grams["ngram"] == stop["_stop"]) & (grams["n"] == 1)
     return grams.join(stop, cond, "left_anti")
 

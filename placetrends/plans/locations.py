@@ -123,7 +123,8 @@ def largest_place_per_name(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_blocklist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds the blocklist and writes it as a lookup table."""
     path = f"{run_dir(spark, 'region_blocklist')}/blocklist"
-    Standardization(spark, base_dir).blocklist.write.mode("overwrite").parquet(path)
+    t = Tables(spark, base_dir)
+    gz.region_blocklist(t.countries, t.states).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -95,7 +95,7 @@ class Standardization:
 
     @cached_property
     def blocklist(self) -> DataFrame:
-        return gazetteer.region_blocklist(self.tables.countries, self.tables.states)
+        return gazetteer.region_names(self.tables.countries, self.tables.states)
 
     @cached_property
     def plurality(self) -> DataFrame:
