@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from placetrends.operators import heavy_hitters, maps, trends
 from placetrends.operators import phrases as ph
 from placetrends.operators.posts import with_post_time
-from placetrends.plans.geocoding import geocoded
+from placetrends.functions.tokens import TOKEN_PATTERN
+from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql, geocoded
 from placetrends.plans.standardize import Standardization
 from placetrends.session import materialize, run_dir
 from placetrends.sources.files import replace_partitions, write_tsv
@@ -174,3 +175,112 @@ def nowcast_indicator(spark: SparkSession, base_dir: str, k: int = 5, train_peri
     model.write.mode("overwrite").parquet(f"{out}/model")
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
+
+
+# --- reference SQL ---------------------------------------------------------------
+# DuckDB statements over the input tables (views under their own names).
+
+_TOKEN_RE = TOKEN_PATTERN.replace("'", "''")
+
+PHRASE_CTES = GEOCODED_CTES + f""",
+tok AS (
+  SELECT fips, geonameid, CAST(created_ts AS DATE) AS date, CAST(hour(created_ts) AS INTEGER) AS hour,
+         regexp_extract_all(lower(tweet_text), '{_TOKEN_RE}') AS toks
+  FROM geocoded WHERE created_ts IS NOT NULL
+    AND tweet_text IS NOT NULL AND tweet_text <> '' AND tweet_text <> 'NULL'),
+unigrams AS (
+  SELECT ngram, fips, geonameid, date, hour FROM (
+    SELECT unnest(list_distinct(toks)) AS ngram, fips, geonameid, date, hour FROM tok)
+  WHERE NOT regexp_full_match(ngram, '[+-]?[0-9]+') AND length(ngram) > 1
+    AND ngram NOT IN (SELECT word FROM stopwords)),
+ngrams AS (
+  SELECT array_to_string(list_slice(toks, i, i + n - 1), ' ') AS ngram, fips, geonameid, date, hour
+  FROM (SELECT *, unnest(generate_series(1, len(toks) - n + 1)) AS i
+        FROM (SELECT *, unnest([2, 3, 4]) AS n FROM tok))),
+dictionary AS (SELECT DISTINCT replace(lower(title), '_', ' ') AS phrase FROM titles),
+dict_grams AS (
+  SELECT * FROM (SELECT * FROM unigrams UNION ALL SELECT * FROM ngrams)
+  WHERE ngram IN (SELECT phrase FROM dictionary)),
+fact AS (
+  SELECT ngram AS phrase, date, hour, fips, count(*) AS count FROM dict_grams
+  WHERE fips IS NOT NULL GROUP BY ALL),
+pf AS (SELECT phrase, fips, CAST(sum(count) AS BIGINT) AS c_pf FROM fact GROUP BY ALL),
+cp AS (SELECT phrase, CAST(sum(c_pf) AS BIGINT) AS c_p FROM pf GROUP BY ALL),
+cf AS (SELECT fips, CAST(sum(c_pf) AS BIGINT) AS c_f FROM pf GROUP BY ALL),
+total AS (SELECT CAST(sum(c_f) AS DOUBLE) AS n_all FROM cf),
+share AS (SELECT pf.phrase, pf.fips, pf.c_pf AS count, cf.c_f AS county_total,
+                 pf.c_pf / CAST(cf.c_f AS DOUBLE) AS share FROM pf JOIN cf ON pf.fips = cf.fips)
+"""
+
+PHRASE_DICTIONARY_SQL = "SELECT DISTINCT replace(lower(title), '_', ' ') AS phrase FROM titles"
+POST_UNIGRAMS_SQL = PHRASE_CTES + "SELECT * FROM unigrams"
+POST_NGRAMS_SQL = PHRASE_CTES + "SELECT * FROM ngrams"
+DICTIONARY_NGRAMS_SQL = PHRASE_CTES + "SELECT * FROM dict_grams"
+PHRASE_COUNTS_SQL = PHRASE_CTES + "SELECT * FROM fact"
+PHRASE_DAILY_SERIES_SQL = PHRASE_CTES + """
+SELECT date, CAST(sum(count) AS BIGINT) AS count FROM fact WHERE phrase IN ('snow day')
+GROUP BY date HAVING sum(count) > 0 ORDER BY date
+"""
+SLEEP_CYCLE_PROFILE_SQL = PHRASE_CTES + """
+SELECT label, hour, fips, CAST(sum(count) AS BIGINT) AS count FROM (
+  SELECT 'morning' AS label, * FROM fact WHERE phrase IN ('good morning')
+  UNION ALL SELECT 'night' AS label, * FROM fact WHERE phrase IN ('goodnight', 'good night'))
+GROUP BY label, hour, fips HAVING sum(count) > 0
+"""
+TOP_PHRASES_SQL = PHRASE_CTES + """
+SELECT phrase, c_p AS count FROM cp ORDER BY c_p DESC, phrase LIMIT 100
+"""
+PHRASE_COUNTY_TOTALS_SQL = PHRASE_CTES + """
+SELECT fips, CAST(sum(count) AS BIGINT) AS count FROM fact WHERE regexp_matches(phrase, 'snow')
+GROUP BY fips HAVING sum(count) > 0 ORDER BY count DESC, fips
+"""
+PHRASE_COUNTY_MAP_SQL = PHRASE_CTES + classes_sql(
+    "SELECT fips, sum(count) AS n FROM fact WHERE regexp_matches(phrase, 'snow') GROUP BY fips", "n")
+TREND_FRAMES_SQL = PHRASE_CTES + """
+, top AS (SELECT phrase FROM cp ORDER BY c_p DESC, phrase LIMIT 100),
+rows AS (SELECT c.*, min(count) OVER (PARTITION BY phrase) AS lo, max(count) OVER (PARTITION BY phrase) AS hi
+         FROM fact c WHERE phrase IN (SELECT phrase FROM top))
+SELECT phrase, date, hour, fips, count,
+       CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor(7 * ln(count + 1) / (ln(hi + 1) - ln(lo + 1)) + 1e-9), 7) END AS INTEGER)
+         AS color_class
+FROM rows
+"""
+SPATIAL_DIVERGENCE_SQL = PHRASE_CTES + """
+SELECT pf.phrase, cp.c_p AS total, count(*) AS counties,
+       greatest(sum((pf.c_pf / CAST(cp.c_p AS DOUBLE)) * ln((pf.c_pf / CAST(cp.c_p AS DOUBLE)) / (cf.c_f / total.n_all))), 0.0)
+         AS divergence
+FROM pf JOIN cp ON pf.phrase = cp.phrase JOIN cf ON pf.fips = cf.fips CROSS JOIN total
+WHERE cp.c_p >= 20 GROUP BY pf.phrase, cp.c_p
+"""
+COUNTY_TOP_PHRASES_SQL = PHRASE_CTES + """
+SELECT fips, rank, phrase, count, pmi FROM (
+  SELECT pf.fips, pf.phrase, pf.c_pf AS count,
+         ln(pf.c_pf * total.n_all / (CAST(cp.c_p AS DOUBLE) * cf.c_f)) AS pmi,
+         CAST(row_number() OVER (PARTITION BY pf.fips ORDER BY
+              ln(pf.c_pf * total.n_all / (CAST(cp.c_p AS DOUBLE) * cf.c_f)) DESC, pf.c_pf DESC, pf.phrase) AS INTEGER) AS rank
+  FROM pf JOIN cp ON pf.phrase = cp.phrase JOIN cf ON pf.fips = cf.fips CROSS JOIN total
+  WHERE cp.c_p >= 20)
+WHERE rank <= 10
+"""
+COUNTY_PHRASE_SHARE_SQL = PHRASE_CTES + "SELECT phrase, fips, count, county_total, share FROM share"
+
+
+def correlation_sql(period: str = "2026-02-01", min_count: int = 20) -> str:
+    """Dense form: every kept phrase against every county of F, zeros filled."""
+    return PHRASE_CTES + f"""
+, y AS (SELECT fips, first(unemployment_rate) AS y FROM county_indicators
+        WHERE period = DATE '{period}' AND unemployment_rate IS NOT NULL GROUP BY fips),
+f AS (SELECT y.fips, y.y FROM y JOIN cf ON y.fips = cf.fips WHERE cf.c_f > 0),
+ph AS (SELECT phrase FROM cp WHERE c_p >= {min_count}),
+dense AS (SELECT ph.phrase, f.fips, f.y, coalesce(s.share, 0.0) AS x FROM ph CROSS JOIN f
+          LEFT JOIN share s ON s.phrase = ph.phrase AND s.fips = f.fips)
+SELECT ph.phrase, (SELECT count(*) FROM f) AS n,
+       CASE WHEN (SELECT count(*) FROM f) < 3 THEN NULL
+            WHEN (SELECT min(y) = max(y) FROM f) THEN NULL
+            ELSE (SELECT CASE WHEN min(x) = max(x) THEN NULL ELSE corr(x, y) END FROM dense d WHERE d.phrase = ph.phrase)
+       END AS r
+FROM ph
+"""
+
+
+PHRASE_INDICATOR_CORRELATION_SQL = correlation_sql()
