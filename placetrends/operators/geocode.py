@@ -143,3 +143,33 @@ def location_coverage(posts: DataFrame, mapping: DataFrame) -> DataFrame:
     # Five rows: the total over one partition is trivial.
     share = F.try_divide(F.col("posts"), F.sum("posts").over(Window.partitionBy()))
     return filled.select("class", "posts", F.coalesce(share, F.lit(0.0)).alias("share"))
+
+
+def county_users(geocoded: DataFrame) -> DataFrame:
+    """Distinct users per county among geocoded posts."""
+    return (
+        geocoded.where(F.col("fips").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("fips").agg(F.countDistinct("user_id").alias("users"))
+    )
+
+
+def county_keyword_rates(geocoded: DataFrame, keywords=TEMPERATURE_KEYWORDS) -> DataFrame:
+    """Keyword posts per thousand geocoded users of the county, so counties of
+    different size compare on one scale. Both inputs are per-county aggregates."""
+    counts = keyword_county_counts(geocoded, keywords)
+    return counts.join(county_users(geocoded), "fips").select(
+        "keyword", "fips", "count", "users",
+        (F.lit(1000.0) * F.col("count") / F.col("users")).alias("rate_per_thousand"),
+    )
+
+
+def multi_county_users(geocoded: DataFrame) -> DataFrame:
+    """Users whose geocoded posts resolve to more than one county in the
+    window, with the number of counties and posts: a measure of how stable the
+    location mapping is per user."""
+    return (
+        geocoded.where(F.col("fips").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.countDistinct("fips").alias("counties"), F.count(F.lit(1)).alias("posts"))
+        .where(F.col("counties") > 1)
+    )

@@ -59,13 +59,14 @@ def phrase_county_totals(counts: DataFrame, pattern: str = "snow") -> DataFrame:
 
 def trend_frames(counts: DataFrame, k: int = 100) -> DataFrame:
     """Colour class of every fact row of the top ``k`` phrases, one scale per
-    phrase. The top list has ``k`` rows, so it is broadcast."""
+    phrase. The top list and the per-phrase scales have ``k`` rows, so both are
+    broadcast; the fact rows are never sorted or shuffled by phrase."""
     top = F.broadcast(top_phrases(counts, k).select("phrase"))
     rows = counts.join(top, "phrase", "left_semi")
-    w = Window.partitionBy("phrase")
-    return rows.select(
+    scale = rows.groupBy("phrase").agg(F.min("count").alias("_lo"), F.max("count").alias("_hi"))
+    return rows.join(F.broadcast(scale), "phrase").select(
         "phrase", "date", "hour", "fips", "count",
-        color_class(F.col("count"), F.min("count").over(w), F.max("count").over(w)).alias("color_class"),
+        color_class(F.col("count"), F.col("_lo"), F.col("_hi")).alias("color_class"),
     )
 
 

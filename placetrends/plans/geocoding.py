@@ -118,6 +118,14 @@ def per_capita_map_classes(spark: SparkSession, base_dir: str, per: int = 1000)
     return maps.county_classes(values, Tables(spark, base_dir).map_regions, value="value")
 
 
+def county_keyword_rates(spark: SparkSession, base_dir: str, keywords=TEMPERATURE_KEYWORDS) -> DataFrame:
+    return geo.county_keyword_rates(geocoded(spark, base_dir), keywords)
+
+
+def multi_county_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geo.multi_county_users(geocoded(spark, base_dir))
+
+
 # --- reference SQL ---------------------------------------------------------------
 # DuckDB statements over the input tables (views under their own names).
 
@@ -230,3 +238,16 @@ SELECT n.class, coalesce(t.posts, 0) AS posts,
        coalesce(coalesce(t.posts, 0) / (SELECT CAST(count(*) AS DOUBLE) FROM posts), 0.0) AS share
 FROM names n LEFT JOIN totals t ON n.class = t.class
 """
+
+COUNTY_KEYWORD_RATES_SQL = GEOCODED_CTES + """
+, kc AS (SELECT keyword, fips, count(*) AS count FROM tagged WHERE fips IS NOT NULL GROUP BY keyword, fips),
+cu AS (SELECT fips, count(DISTINCT user_id) AS users FROM geocoded
+       WHERE fips IS NOT NULL AND user_id IS NOT NULL GROUP BY fips)
+SELECT kc.keyword, kc.fips, kc.count, cu.users, 1000.0 * kc.count / cu.users AS rate_per_thousand
+FROM kc JOIN cu ON kc.fips = cu.fips
+"""
+
+MULTI_COUNTY_USERS_SQL = GEOCODED_CTES + """
+SELECT user_id, count(DISTINCT fips) AS counties, count(*) AS posts FROM geocoded
+WHERE fips IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT fips) > 1
+"""

@@ -45,13 +45,13 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a batch input over the session's default parallelism when
-    its scan yields fewer partitions (e.g. one large row group), so per-row
-    work such as JSON parsing and tokenising uses every core. Inputs that
-    already have enough splits, and streams, pass through unchanged."""
+    its scan keeps fewer than half the cores busy (e.g. one large row group),
+    so per-row work such as JSON parsing and tokenising uses every core.
+    Inputs with enough splits, and streams, pass through unchanged."""
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if 2 * df.rdd.getNumPartitions() <= target else df
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

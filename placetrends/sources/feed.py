@@ -22,6 +22,22 @@ REASON_UNPARSABLE = "unparsable"
 REASON_NO_ID = "no_id"
 
 
+def read_feed_files(spark, path: str, date_prefix: str = "") -> DataFrame:
+    """Feed lines straight from JSON-lines files under ``path`` whose name
+    starts with ``posts.`` + ``date_prefix``: (file_name, line_no, value).
+    Text files carry no line index, so ``line_no`` is null; the Parquet feed
+    table keeps it."""
+    lines = (
+        spark.read.option("pathGlobFilter", f"{FEED_FILE_PREFIX}{date_prefix}*")
+        .option("recursiveFileLookup", "true").text(path)
+    )
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        "value",
+    )
+
+
 def feed_files(raw: DataFrame, date_prefix: str = "") -> DataFrame:
     """Lines of the feed files whose name starts with ``posts.`` + ``date_prefix``."""
     return raw.where(F.col("file_name").startswith(FEED_FILE_PREFIX + date_prefix))

@@ -20,6 +20,8 @@ CASES = [
     (G.county_map_classes, G.COUNTY_MAP_CLASSES_SQL),
     (G.keyword_map_classes, G.KEYWORD_MAP_CLASSES_SQL),
     (G.per_capita_map_classes, G.PER_CAPITA_MAP_CLASSES_SQL),
+    (G.county_keyword_rates, G.COUNTY_KEYWORD_RATES_SQL),
+    (G.multi_county_users, G.MULTI_COUNTY_USERS_SQL),
 ]
 
 

@@ -153,3 +153,16 @@ def test_review_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
     files = [f for f in os.listdir(f"{scratch}/batch") if f.endswith(".csv")]
     assert len(files) == 1
+
+
+def test_read_feed_text_files(spark, root, scratch):
+    raw = Tables(spark, os.path.join(root, "sf0.001")).raw_posts
+    day = ingest.capture_dates(raw)[0]
+    for r in raw.select("file_name").distinct().collect():
+        rows = raw.where(F.col("file_name") == r["file_name"]).orderBy("line_no").collect()
+        with open(os.path.join(scratch, r["file_name"]), "w", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(x["value"].replace("\n", " ").replace("\r", " ") for x in rows) + "\n")
+    lines = feed.read_feed_files(spark, scratch, day)
+    assert {r["file_name"] for r in lines.select("file_name").distinct().collect()} == {
+        r["file_name"] for r in feed.feed_files(raw, day).select("file_name").distinct().collect()}
+    assert lines.count() == feed.feed_files(raw, day).count()
