@@ -406,3 +406,17 @@ SELECT m.geonameid, g.name, g.state_code, CAST(sum(m.user_count) AS BIGINT) AS u
 FROM mapping m LEFT JOIN gaz g ON m.geonameid = g.geonameid
 GROUP BY m.geonameid, g.name, g.state_code ORDER BY user_count DESC, m.geonameid
 """
+
+TYPED_POSTS_SQL = r"""
+WITH t AS (
+  SELECT *, try_strptime(regexp_extract(tweet_created_at,
+            '^\S+ (\S+ \d{1,2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4})$', 1), '%b %d %H:%M:%S %z %Y') AS ts
+  FROM posts)
+SELECT tweet_id, user_id,
+       CASE WHEN tweet_text <> '' AND tweet_text <> 'NULL' THEN tweet_text END AS tweet_text,
+       CASE WHEN user_location <> '' AND user_location <> 'NULL' THEN user_location END AS user_location,
+       CASE WHEN user_time_zone <> '' AND user_time_zone <> 'NULL' THEN user_time_zone END AS user_time_zone,
+       CASE WHEN user_description <> '' AND user_description <> 'NULL' THEN user_description END AS user_description,
+       ts AS created_ts, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour
+FROM t
+"""

@@ -126,7 +126,15 @@ class Standardization:
     def mapping(self) -> DataFrame:
         """The final location mapping (not unique by location)."""
         m = matching.drop_region_names(self.merged, self.blocklist)
-        return materialize(m) if self.checkpoint else m
+        return materialize(m, "mapping") if self.checkpoint else m
+
+    def publish_mapping(self, path: str) -> DataFrame:
+        """Write the mapping sorted by population descending to ``path``; the
+        run then reads its mapping from there."""
+        m = matching.drop_region_names(self.merged, self.blocklist)
+        m.orderBy(F.desc("population"), "location", "geonameid").write.mode("overwrite").parquet(path)
+        self.__dict__["mapping"] = self.spark.read.schema(m.schema).parquet(path)
+        return self.mapping
 
     @cached_property
     def unmatched(self) -> DataFrame:
@@ -163,7 +171,7 @@ def run_standardization(spark: SparkSession, tables_dir: str, out_dir: str,
         "county_counts": f"{out_dir}/county_counts",
         "review_batch": f"{out_dir}/review_batch",
     }
-    run.mapping.orderBy(F.desc("population"), "location", "geonameid").write.mode("overwrite").parquet(out["mapping"])
+    run.publish_mapping(out["mapping"])
     write_tsv(run.county_counts, out["county_counts"], order_by=[F.desc("user_count"), "fips"])
     write_review_csv(run.batch(k, markers), out["review_batch"])
     return out

@@ -40,7 +40,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     executor re-reads the table instead of recomputing the upstream plan."""
     path = run_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from placetrends.plans import locations as L
 from tests.compare import assert_same_rows
 
 CASES = [
+    (L.typed_posts, L.TYPED_POSTS_SQL),
     (L.located_posts, L.LOCATED_POSTS_SQL),
     (L.us_zone_posts, L.US_ZONE_POSTS_SQL),
     (L.location_post_counts, L.LOCATION_POST_COUNTS_SQL),

@@ -45,14 +45,22 @@ def _rows(df):
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
 
 
+def _deliver(files, src, first_index=0):
+    """Copy files into the source folder with increasing modification times,
+    so the stream reads them in their stored order."""
+    base = 1_700_000_000
+    for i, f in enumerate(files, start=first_index):
+        dest = shutil.copy(f, src)
+        os.utime(dest, (base + 10 * i, base + 10 * i))
+
+
 def _two_rounds(files, src, start):
     """Deliver the first half of the files, run to the end of the input, then
     the rest, and run again from the same checkpoint."""
     os.makedirs(src)
     half = len(files) // 2
-    for group in (files[:half], files[half:]):
-        for f in group:
-            shutil.copy(f, src)
+    for first, group in ((0, files[:half]), (half, files[half:])):
+        _deliver(group, src, first)
         start().awaitTermination()
 
 
