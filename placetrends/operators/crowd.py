@@ -16,10 +16,8 @@ def crowd_plurality(votes: DataFrame, category: str = "city") -> DataFrame:
         F.col("input_location").alias("location"),
         F.coalesce(F.col("answer_geonameid"), F.lit("")).alias("answer"),
     )
-    counted = answers.groupBy("location", "answer").agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("answer").alias("a")))
-    winner = counted.groupBy("location").agg(best.alias("_b")).select(
-        "location", strip_white_space(F.col("_b.a")).alias("_w")
+    winner = answers.groupBy("location").agg(
+        strip_white_space(F.mode("answer", deterministic=True)).alias("_w")
     )
     return winner.where(is_integer_text("_w")).select(
         "location", F.col("_w").try_cast("bigint").alias("geonameid")

@@ -68,13 +68,16 @@ def total_users(counts: DataFrame) -> DataFrame:
 def _mode(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Commonest ``value`` per ``key`` by weighted rows; ties to the lowest value.
 
-    Two aggregates instead of a window over raw rows: the first counts each
-    (key, value) with map-side combining, the second keeps the best of a few
-    values per key.
+    Unweighted input uses the built-in ``mode`` aggregate: one shuffle, with a
+    per-group map of value counts combined on the map side, so a key holding a
+    large share of the rows costs no more than its number of distinct values.
+    Weighted input (the activity summary) counts each (key, value) first and
+    keeps the best per key.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(
-        F.sum(_weight(df)).alias("_n")
-    )
+    rows = df.where(F.col(value).isNotNull())
+    if WEIGHT not in df.columns:
+        return rows.groupBy(key).agg(F.mode(value, deterministic=True).alias(out))
+    counted = rows.groupBy(key, value).agg(F.sum(WEIGHT).alias("_n"))
     best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col(value).alias("v")))
     return counted.groupBy(key).agg(best.alias("_best")).select(key, F.col("_best.v").alias(out))
 

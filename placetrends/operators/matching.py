@@ -10,7 +10,7 @@ posts keeps every join here small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrends.operators.gazetteer import largest_place_per_name, place_aliases
@@ -69,17 +69,20 @@ def exact_lookup(gaz_named: DataFrame) -> DataFrame:
 
 
 def resolve_locations(counts: DataFrame, gaz_named: DataFrame, consensus: DataFrame) -> DataFrame:
-    """The merged mapping in one pass over the location counts: one broadcast
-    join to every exact key, one join to the crowd lookup, and a per-location
-    window that keeps crowd rows only where no exact row exists. Same rows as
-    ``merge_mappings`` of the three matchers."""
-    exact = counts.join(F.broadcast(exact_lookup(gaz_named)), counts["location"] == F.col("_key"))
-    exact = exact.select(*MAPPING_COLUMNS, F.lit(0).alias("_tier"))
+    """The merged mapping with each side of the location counts joined once.
+
+    A location has an exact row exactly when it equals an exact key, so crowd
+    answers for such locations are dropped from the crowd lookup beforehand (a
+    broadcast anti join against the gazetteer-sized key set); the counts then
+    meet the exact lookup by broadcast and the remaining crowd lookup by an
+    equi-join. Same rows as ``merge_mappings`` of the three matchers.
+    """
+    lookup = exact_lookup(gaz_named)
+    exact = counts.join(F.broadcast(lookup), counts["location"] == F.col("_key")).select(*MAPPING_COLUMNS)
+    keys = F.broadcast(lookup.select(F.col("_key").alias("location")))
     gaz = gaz_named.select("geonameid", "std_location", "population", "fips")
-    crowd = match_crowd(counts, consensus, gaz).withColumn("_tier", F.lit(1))
-    both = exact.unionByName(crowd)
-    best = F.min("_tier").over(Window.partitionBy("location"))
-    return both.withColumn("_best", best).where(F.col("_tier") == F.col("_best")).select(*MAPPING_COLUMNS)
+    crowd_only = consensus.join(keys, "location", "left_anti")
+    return exact.unionByName(match_crowd(counts, crowd_only, gaz))
 
 
 def drop_region_names(mapping: DataFrame, blocklist: DataFrame) -> DataFrame:
