@@ -30,7 +30,7 @@ def geocode_posts(posts: DataFrame, mapping: DataFrame, zones=US_TIME_ZONES) ->
     without a mapping row drop out, a location with two rows gives two rows.
     Keeps the post's columns and adds ``location``, ``fips``, ``geonameid``."""
     m = mapping.select("location", "fips", "geonameid")
-    return located_posts(us_zone_posts(spread(posts), zones)).join(m, "location")
+    return located_posts(us_zone_posts(spread(posts, "tweet_id"), zones)).join(m, "location")
 
 
 def standardized_posts(geocoded: DataFrame, gaz: DataFrame) -> DataFrame:

@@ -43,15 +43,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input over the session's default parallelism when
-    its scan keeps fewer than half the cores busy (e.g. one large row group),
-    so per-row work such as JSON parsing and tokenising uses every core.
-    Inputs with enough splits, and streams, pass through unchanged."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Re-split a batch input that keeps fewer than half the cores busy (e.g.
+    one large row group), so per-row work such as JSON parsing and tokenising
+    uses every core.
+
+    The input is hash-partitioned on ``keys`` (near-unique row ids; hashing is
+    deterministic on retry without the sort a round-robin repartition needs)
+    and written as a table under the work folder. Reading that table back gives
+    one split per core, and no filter of the later plan can be pushed back
+    into the single-task scan. Inputs with enough splits, and streams, pass
+    through unchanged.
+    """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if 2 * df.rdd.getNumPartitions() <= target else df
+    if 2 * df.rdd.getNumPartitions() > target:
+        return df
+    parts = df.repartition(target, *keys) if keys else df.repartition(target)
+    return materialize(parts, "spread")
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

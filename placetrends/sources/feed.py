@@ -109,13 +109,13 @@ def flatten_posts(raw: DataFrame, date_prefix: str = "", keep: list[str] | None
     are stripped; an empty result, absent key or JSON null becomes null. ``keep``
     names raw columns to carry along (e.g. ``file_name``).
     """
-    return _flatten(line_status(spread(feed_files(raw, date_prefix))), keep or [])
+    return _flatten(line_status(spread(feed_files(raw, date_prefix), "file_name", "line_no")), keep or [])
 
 
 def rejected_lines(raw: DataFrame, date_prefix: str | None = None) -> DataFrame:
     """Feed lines the ingest rejects, with ``unparsable`` or ``no_id`` as reason.
     With ``date_prefix`` None every file is examined."""
-    src = spread(raw if date_prefix is None else feed_files(raw, date_prefix))
+    src = spread(raw if date_prefix is None else feed_files(raw, date_prefix), "file_name", "line_no")
     return (
         line_status(src)
         .where(F.col("reason").isNotNull())
