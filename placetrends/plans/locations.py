@@ -12,7 +12,7 @@ from placetrends.operators import matching as mt
 from placetrends.operators import posts as po
 from placetrends.plans.standardize import Standardization
 from placetrends.session import run_dir
-from placetrends.sources.files import write_review_csv, write_tsv
+from placetrends.sources.files import read_review_csv, write_review_csv, write_tsv
 from placetrends.sources.tables import Tables
 
 
@@ -176,8 +176,6 @@ def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 def review_batch_export(spark: SparkSession, base_dir: str, k: int = 8000,
                         markers=mt.PHONE_MARKERS) -> DataFrame:
     """Cuts the review batch, writes it as one quoted CSV file and returns it."""
-    from placetrends.sources.files import read_review_csv
-
     batch = Standardization(spark, base_dir).batch(k, markers)
     path = f"{run_dir(spark, 'review_batch_export')}/review_batch"
     write_review_csv(batch, path)

@@ -16,7 +16,8 @@ from placetrends.operators import heavy_hitters, maps, trends
 from placetrends.operators import phrases as ph
 from placetrends.operators.posts import with_post_time
 from placetrends.functions.tokens import TOKEN_PATTERN
-from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql, geocoded
+from placetrends.operators.geocode import geocode_posts
+from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql, join_ready_mapping
 from placetrends.plans.standardize import Standardization
 from placetrends.session import materialize, run_dir
 from placetrends.sources.files import replace_partitions, write_tsv
@@ -39,9 +40,6 @@ class PhraseRun:
         self.base_dir = base_dir
 
     def tokens(self, mapping: DataFrame | None = None) -> DataFrame:
-        from placetrends.operators.geocode import geocode_posts
-        from placetrends.plans.geocoding import join_ready_mapping
-
         m = mapping if mapping is not None else join_ready_mapping(self.run)
         return ph.tokenized_posts(geocode_posts(self.geo_run.posts, m, self.run.zones))
 
@@ -103,8 +101,6 @@ def refresh_phrase_counts(spark: SparkSession, base_dir: str, batches=None,
     date is its own batch."""
     path = table_path or f"{run_dir(spark, 'refresh_phrase_counts')}/phrase_counts"
     run = Standardization(spark, base_dir)
-    from placetrends.plans.geocoding import join_ready_mapping
-
     mapping = join_ready_mapping(run)
     for dates in batches if batches is not None else [[d] for d in post_dates(spark, base_dir)]:
         counts = PhraseRun(spark, base_dir, dates=[str(d) for d in dates]).counts(mapping)
