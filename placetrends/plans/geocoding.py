@@ -65,7 +65,7 @@ def keyword_county_counts(spark: SparkSession, base_dir: str, keywords=TEMPERATU
     out_dir = out_dir or run_dir(spark, "keyword_county_counts")
     for name in keywords:
         write_tsv(counts.where(F.col("keyword") == name).select("fips", "count"),
-                  f"{out_dir}/{name}_counts", order_by=[F.desc("count"), "fips"])
+                  f"{out_dir}/{name}_counts", order_by=[F.desc("count"), "fips"], single_file=True)
     return counts.orderBy("keyword", F.desc("count"), "fips")
 
 

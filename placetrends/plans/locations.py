@@ -11,7 +11,7 @@ from placetrends.operators import locations as loc
 from placetrends.operators import matching as mt
 from placetrends.operators import posts as po
 from placetrends.plans.standardize import Standardization
-from placetrends.session import run_dir
+from placetrends.session import materialize, run_dir
 from placetrends.sources.files import read_review_csv, write_review_csv, write_tsv
 from placetrends.sources.tables import Tables
 
@@ -59,16 +59,31 @@ def keyword_tagged_posts(spark: SparkSession, base_dir: str, keywords=po.TEMPERA
 
 # --- location counts --------------------------------------------------------
 
+def _published(spark: SparkSession, name: str, counts: DataFrame, count_col: str) -> DataFrame:
+    """Write counts as TSV sorted by count descending (then key) under a fresh
+    run folder, and return them in the same order."""
+    order = [F.desc(count_col), "location"]
+    written = materialize(counts, name)
+    write_tsv(written, f"{run_dir(spark, name)}/counts", order_by=order)
+    return written.orderBy(*order)
+
+
 def location_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loc.location_post_counts(_located(spark, base_dir)).orderBy(F.desc("post_count"), "location")
+    """Posts per location over all posts; written sorted by post_count."""
+    counts = loc.location_post_counts(_located(spark, base_dir))
+    return _published(spark, "location_post_counts", counts, "post_count")
 
 
 def location_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loc.location_user_counts(_located(spark, base_dir)).orderBy(F.desc("user_count"), "location")
+    """Users per location over all posts; written sorted by user_count."""
+    counts = loc.location_user_counts(_located(spark, base_dir))
+    return _published(spark, "location_user_counts", counts, "user_count")
 
 
 def us_location_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loc.location_user_counts(_located_us(spark, base_dir)).orderBy(F.desc("user_count"), "location")
+    """Users per location over US-zone posts; written sorted by user_count."""
+    counts = loc.location_user_counts(_located_us(spark, base_dir))
+    return _published(spark, "us_location_user_counts", counts, "user_count")
 
 
 def folded_location_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +202,7 @@ def county_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users per county from the final mapping; also written as sorted TSV."""
     counts = Standardization(spark, base_dir).county_counts
     write_tsv(counts, f"{run_dir(spark, 'county_user_counts')}/county_counts",
-              order_by=[F.desc("user_count"), "fips"])
+              order_by=[F.desc("user_count"), "fips"], single_file=True)
     return counts
 
 

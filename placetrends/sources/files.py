@@ -47,8 +47,9 @@ def write_tsv(df: DataFrame, path: str, order_by: list | None = None, single_fil
 
 
 def write_review_csv(df: DataFrame, path: str) -> None:
-    """One CSV file with a header; every field quoted, inner quotes doubled and
-    white space kept, so the file reads back to the same rows."""
+    """One CSV file with a header; fields quoted, inner quotes doubled and
+    white space kept, so the file reads back to the same rows. The batch is
+    small by construction, so one file is safe."""
     (
         df.coalesce(1).write.mode("overwrite")
         .option("header", True).option("quoteAll", True)
