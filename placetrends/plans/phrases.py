@@ -19,7 +19,7 @@ from placetrends.functions.tokens import TOKEN_PATTERN
 from placetrends.operators.geocode import geocode_posts
 from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql, join_ready_mapping
 from placetrends.plans.standardize import Standardization
-from placetrends.session import materialize, run_dir
+from placetrends.session import materialize, run_dir, spread
 from placetrends.sources.files import replace_partitions, write_tsv
 from placetrends.sources.tables import Tables
 
@@ -41,7 +41,9 @@ class PhraseRun:
 
     def tokens(self, mapping: DataFrame | None = None) -> DataFrame:
         m = mapping if mapping is not None else join_ready_mapping(self.run)
-        return ph.tokenized_posts(geocode_posts(self.geo_run.posts, m, self.run.zones))
+        # Tokenising is the heavy per-row step: re-split an under-split scan first.
+        posts = spread(self.geo_run.posts, "tweet_id")
+        return ph.tokenized_posts(geocode_posts(posts, m, self.run.zones))
 
     def dictionary(self) -> DataFrame:
         return ph.phrase_dictionary(self.tables.titles)
