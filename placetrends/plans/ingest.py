@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetrends.functions.text import WHITE_SPACE
 from placetrends.session import run_dir
 from placetrends.sources import feed
 from placetrends.sources.files import replace_partitions
@@ -67,3 +68,62 @@ def append_posts_for_date(spark: SparkSession, base_dir: str, dates=None) -> Dat
     table = f"{run_dir(spark, 'append_posts_for_date')}/posts"
     load_capture_dates(raw, table, dates)
     return spark.read.parquet(table).select(*POST_COLUMNS, "capture_date")
+
+
+# --- reference SQL ---------------------------------------------------------------
+# DuckDB statements over the feed table (a view named raw_posts).
+
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+
+
+def _text(path: str) -> str:
+    cleaned = f"trim(translate(json_extract_string(value, '{path}'), chr(9) || chr(10) || chr(13), '   '), {_WS_SQL})"
+    return f"nullif({cleaned}, '')"
+
+
+def _counter(name: str) -> str:
+    return (f"CASE WHEN json_extract(value, '$.user') IS NULL OR json_type(json_extract(value, '$.user')) = 'NULL' "
+            f"THEN 0 ELSE CAST(json_extract(value, '$.user.{name}') AS INTEGER) END")
+
+
+_OBJECT_SQL = "coalesce(try(json_valid(value)) AND try(json_type(value)) = 'OBJECT', false)"
+_HAS_ID_SQL = "coalesce(try(json_type(json_extract(value, '$.id'))) NOT IN ('NULL'), false)"
+
+_FLAT_COLUMNS_SQL = f"""
+  CAST(json_extract(value, '$.id') AS BIGINT) AS tweet_id,
+  {_text('$.user.screen_name')} AS user_screen_name,
+  {_text('$.created_at')} AS tweet_created_at,
+  {_text('$.text')} AS tweet_text,
+  CAST(json_extract(value, '$.user.id') AS BIGINT) AS user_id,
+  {_text('$.user.name')} AS user_name,
+  {_text('$.user.description')} AS user_description,
+  {_text('$.user.profile_image_url')} AS user_profile_image_url,
+  {_text('$.user.url')} AS user_url,
+  {_counter('followers_count')} AS user_followers_count,
+  {_counter('friends_count')} AS user_friends_count,
+  {_counter('statuses_count')} AS user_statuses_count,
+  {_text('$.user.location')} AS user_location,
+  {_text('$.user.lang')} AS user_lang,
+  {_text('$.user.time_zone')} AS user_time_zone,
+  {_text('$.place.id')} AS place_id,
+  {_text('$.place.name')} AS place_name,
+  {_text('$.place.full_name')} AS place_full_name,
+  {_text('$.place.place_type')} AS place_type,
+  {_text('$.place.country_code')} AS place_country_code,
+  CAST(json_extract(value, '$.place.bounding_box.coordinates') AS DOUBLE[][][]) AS place_bounding_box_coordinates"""
+
+INGEST_POSTS_SQL = f"""
+SELECT {_FLAT_COLUMNS_SQL}
+FROM raw_posts WHERE starts_with(file_name, 'posts.') AND {_OBJECT_SQL} AND {_HAS_ID_SQL}
+"""
+
+APPEND_POSTS_FOR_DATE_SQL = f"""
+SELECT {_FLAT_COLUMNS_SQL},
+  CAST(regexp_extract(file_name, '^posts\.(\d{{4}}-\d{{2}}-\d{{2}})', 1) AS DATE) AS capture_date
+FROM raw_posts WHERE starts_with(file_name, 'posts.') AND {_OBJECT_SQL} AND {_HAS_ID_SQL}
+"""
+
+REJECTED_RAW_LINES_SQL = f"""
+SELECT file_name, line_no, CASE WHEN {_OBJECT_SQL} THEN 'no_id' ELSE 'unparsable' END AS reason, value
+FROM raw_posts WHERE NOT ({_OBJECT_SQL} AND {_HAS_ID_SQL})
+"""
