@@ -117,7 +117,7 @@ SELECT {_FLAT_COLUMNS_SQL}
 FROM raw_posts WHERE starts_with(file_name, 'posts.') AND {_OBJECT_SQL} AND {_HAS_ID_SQL}
 """
 
-APPEND_POSTS_FOR_DATE_SQL = f"""
+APPEND_POSTS_FOR_DATE_SQL = rf"""
 SELECT {_FLAT_COLUMNS_SQL},
   CAST(regexp_extract(file_name, '^posts\.(\d{{4}}-\d{{2}}-\d{{2}})', 1) AS DATE) AS capture_date
 FROM raw_posts WHERE starts_with(file_name, 'posts.') AND {_OBJECT_SQL} AND {_HAS_ID_SQL}
