@@ -57,17 +57,14 @@ def gazetteer_with_state_names(deduped: DataFrame, states: DataFrame, county_fix
     st = F.broadcast(states.select("state_code", "state_fips", "state_name"))
     fixes = F.broadcast(county_fixes.select("geonameid", F.col("fips").alias("_fixed")))
     county_ok = F.col("county").isNotNull() & (F.trim(F.col("county")) != "")
-    g = (
-        deduped.join(st, "state_code", "inner")
-        .join(fixes, "geonameid", "left")
-        .withColumn(
-            "fips",
-            F.coalesce(F.col("_fixed"), F.when(county_ok, F.concat("state_fips", "county"))),
-        )
-        .withColumn("std_location", F.lower(F.concat("name", F.lit(", "), "state_code")))
-        .withColumn("std_full_location", F.lower(F.concat("name", F.lit(", "), "state_name")))
+    fips = F.coalesce(F.col("_fixed"), F.when(county_ok, F.concat("state_fips", "county")))
+    return deduped.join(st, "state_code", "inner").join(fixes, "geonameid", "left").select(
+        *PLACE_COLUMNS,
+        fips.alias("fips"),
+        F.lower(F.concat("name", F.lit(", "), "state_code")).alias("std_location"),
+        F.lower(F.concat("name", F.lit(", "), "state_name")).alias("std_full_location"),
+        "state_name",
     )
-    return g.select(*GAZETTEER_COLUMNS, "state_name")
 
 
 def build_gazetteer(places: DataFrame, states: DataFrame, county_fixes: DataFrame,

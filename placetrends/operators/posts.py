@@ -39,11 +39,9 @@ GPS_LOCATION = r"(?iu)^\s*(ÜT|iPhone): *" + _NUMBER + r", *" + _NUMBER + r"\s*$
 def with_post_time(posts: DataFrame) -> DataFrame:
     """Adds ``created_ts`` (UTC instant, null when the text does not parse) and
     its UTC ``date`` and ``hour``."""
-    return (
-        posts.withColumn("created_ts", created_timestamp("tweet_created_at"))
-        .withColumn("date", utc_date("created_ts"))
-        .withColumn("hour", utc_hour("created_ts"))
-    )
+    ts = created_timestamp("tweet_created_at")
+    keep = [c for c in posts.columns if c not in ("created_ts", "date", "hour")]
+    return posts.select(*keep, ts.alias("created_ts"), utc_date(ts).alias("date"), utc_hour(ts).alias("hour"))
 
 
 def typed_posts(posts: DataFrame) -> DataFrame:
@@ -101,11 +99,9 @@ def gps_located_posts(posts: DataFrame) -> DataFrame:
     """Posts whose location is a phone marker (``ÜT:`` or ``iPhone:``, any case)
     followed by latitude and longitude in range; adds marker, latitude, longitude."""
     marker, lat, lon = gps_coordinates()
-    return (
-        posts.where(is_gps_location())
-        .withColumn("marker", marker)
-        .withColumn("latitude", lat)
-        .withColumn("longitude", lon)
+    keep = [c for c in posts.columns if c not in ("marker", "latitude", "longitude")]
+    return posts.where(is_gps_location()).select(
+        *keep, marker.alias("marker"), lat.alias("latitude"), lon.alias("longitude")
     )
 
 
