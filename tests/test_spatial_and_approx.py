@@ -124,7 +124,7 @@ def test_misra_gries_bound(spark, seed):
     assert all(exact[p] <= eps * n for p in exact if p not in est)
 
 
-def test_approx_top_phrases_contract(spark, root):
+def test_approx_top_phrases_error_bounds(spark, root):
     base = os.path.join(root, "sf0.01")
     fact = phrases.phrase_fact(spark, base)
     exact = {r["phrase"]: r["count"] for r in fact.groupBy("phrase").agg(F.sum("count").alias("count")).collect()}
