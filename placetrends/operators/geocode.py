@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrends.functions.text import is_missing, text_or_null
+from placetrends.session import DEFAULT_BROADCAST_ROWS, skew_safe_join
 from placetrends.operators.posts import (
     TEMPERATURE_KEYWORDS, US_TIME_ZONES, is_gps_location, keyword_tags, located_posts,
     us_zone_posts, with_post_time,
@@ -24,12 +25,20 @@ PROFILE_KEYWORDS = ("conservative", "liberal")
 COVERAGE_CLASSES = ("coordinates", "bounding_box", "missing", "resolved", "unresolved")
 
 
-def geocode_posts(posts: DataFrame, mapping: DataFrame, zones=US_TIME_ZONES) -> DataFrame:
+def geocode_posts(posts: DataFrame, mapping: DataFrame, zones=US_TIME_ZONES,
+                  max_broadcast_rows: int | None = None) -> DataFrame:
     """US-zone located posts joined to mapping rows on ``location``; posts
     without a mapping row drop out, a location with two rows gives two rows.
-    Keeps the post's columns and adds ``location``, ``fips``, ``geonameid``."""
+    Keeps the post's columns and adds ``location``, ``fips``, ``geonameid``.
+
+    With ``max_broadcast_rows`` (batch inputs) the join checks the mapping's
+    size and, beyond it, splits hot locations off (``session.skew_safe_join``);
+    without it the mapping is joined as given (e.g. a stream-static join)."""
+    located = located_posts(us_zone_posts(posts, zones))
     m = mapping.select("location", "fips", "geonameid")
-    return located_posts(us_zone_posts(posts, zones)).join(m, "location")
+    if max_broadcast_rows is None or posts.isStreaming:
+        return located.join(m, "location")
+    return skew_safe_join(located, m, "location", max_broadcast_rows)
 
 
 def standardized_posts(geocoded: DataFrame, gaz: DataFrame) -> DataFrame:

@@ -34,10 +34,14 @@ def join_ready_mapping(run: Standardization) -> DataFrame:
     return small_side(materialize(run.mapping))
 
 
-def geocoded(spark: SparkSession, base_dir: str, run: Standardization | None = None) -> DataFrame:
-    """All post columns of geocoded posts plus location, fips and geonameid."""
+def geocoded(spark: SparkSession, base_dir: str, run: Standardization | None = None,
+             max_broadcast_rows: int = geo.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """All post columns of geocoded posts plus location, fips and geonameid.
+    The mapping is checkpointed first; the join broadcasts it when its size
+    allows and otherwise splits hot locations off."""
     run = run or Standardization(spark, base_dir)
-    return geo.geocode_posts(run.posts, join_ready_mapping(run), run.zones)
+    mapping = materialize(run.mapping, "mapping")
+    return geo.geocode_posts(run.posts, mapping, run.zones, max_broadcast_rows)
 
 
 def geocode_posts(spark: SparkSession, base_dir: str) -> DataFrame:

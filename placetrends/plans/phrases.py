@@ -17,9 +17,9 @@ from placetrends.operators import phrases as ph
 from placetrends.operators.posts import with_post_time
 from placetrends.functions.tokens import TOKEN_PATTERN
 from placetrends.operators.geocode import geocode_posts
-from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql, join_ready_mapping
+from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql
 from placetrends.plans.standardize import Standardization
-from placetrends.session import materialize, run_dir, spread
+from placetrends.session import DEFAULT_BROADCAST_ROWS, materialize, run_dir, spread
 from placetrends.sources.files import replace_partitions, write_tsv
 from placetrends.sources.tables import Tables
 
@@ -40,10 +40,10 @@ class PhraseRun:
         self.base_dir = base_dir
 
     def tokens(self, mapping: DataFrame | None = None) -> DataFrame:
-        m = mapping if mapping is not None else join_ready_mapping(self.run)
+        m = mapping if mapping is not None else materialize(self.run.mapping, "mapping")
         # Tokenising is the heavy per-row step: re-split an under-split scan first.
         posts = spread(self.geo_run.posts, "tweet_id")
-        return ph.tokenized_posts(geocode_posts(posts, m, self.run.zones))
+        return ph.tokenized_posts(geocode_posts(posts, m, self.run.zones, DEFAULT_BROADCAST_ROWS))
 
     def dictionary(self) -> DataFrame:
         return ph.phrase_dictionary(self.tables.titles)
@@ -103,7 +103,7 @@ def refresh_phrase_counts(spark: SparkSession, base_dir: str, batches=None,
     date is its own batch."""
     path = table_path or f"{run_dir(spark, 'refresh_phrase_counts')}/phrase_counts"
     run = Standardization(spark, base_dir)
-    mapping = join_ready_mapping(run)
+    mapping = materialize(run.mapping, "mapping")
     for dates in batches if batches is not None else [[d] for d in post_dates(spark, base_dir)]:
         counts = PhraseRun(spark, base_dir, dates=[str(d) for d in dates]).counts(mapping)
         replace_partitions(counts, path, ["date"])

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # and adaptive execution splits skewed partitions.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# A join key with at least this many rows on the large side is "hot": such keys
+# number at most rows / DEFAULT_HOT_KEY_ROWS, so their list is safe to broadcast.
+DEFAULT_HOT_KEY_ROWS = 5_000_000
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -74,3 +78,27 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     """``df`` with a broadcast hint when its checked size allows, else ``df``
     unchanged so the join shuffles."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, key: str,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Inner equi-join on ``key`` of a large input with a smaller table.
+
+    The smaller side is broadcast when its checked size allows. Otherwise keys
+    holding at least ``hot_key_rows`` rows of the large side are split off: they
+    are few by construction, so their rows meet the matching rows of the small
+    side by broadcast, while all other keys join by shuffle. No single key then
+    lands in one reduce task, however large its share of the rows.
+    """
+    if fits_broadcast(small, max_broadcast_rows):
+        return big.join(F.broadcast(small), key)
+    hot = materialize(
+        big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_key_rows).select(key),
+        "hot_keys",
+    )
+    hot_keys = F.broadcast(hot)
+    hot_small = F.broadcast(small.join(hot_keys, key, "left_semi"))
+    hot_part = big.join(hot_keys, key, "left_semi").join(hot_small, key)
+    cold_part = big.join(hot_keys, key, "left_anti").join(small.join(hot_keys, key, "left_anti"), key)
+    return hot_part.unionByName(cold_part)

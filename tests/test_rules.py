@@ -197,3 +197,18 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_mapping(spark, root):
     assert "BroadcastHashJoin" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_skew_safe_join_without_broadcast(spark, root):
+    from placetrends.operators.geocode import geocode_posts
+    from placetrends.session import skew_safe_join
+
+    run = Standardization(spark, os.path.join(root, "sf0.01"))
+    mapping = run.mapping.select("location", "fips", "geonameid")
+    located = located_posts(run.posts.where(F.col("user_time_zone").isNotNull()))
+    cols = ["tweet_id", "location", "fips", "geonameid"]
+    plain = sorted(map(tuple, located.join(mapping, "location").select(*cols).collect()), key=repr)
+    # Force the shuffle path and call every location with 20 or more posts hot.
+    split = skew_safe_join(located, mapping, "location", max_broadcast_rows=1, hot_key_rows=20)
+    assert sorted(map(tuple, split.select(*cols).collect()), key=repr) == plain
+    assert geocode_posts(run.posts, mapping, max_broadcast_rows=1).count() == geocode_posts(run.posts, mapping).count()
