@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrends.functions.text import WHITE_SPACE
-from placetrends.session import run_dir
+from placetrends.session import run_dir, spread
 from placetrends.sources import feed
 from placetrends.sources.files import replace_partitions
 from placetrends.sources.schemas import POST_COLUMNS
@@ -23,11 +23,12 @@ def run_ingest(raw: DataFrame, posts_table: str, quarantine_table: str, date_pre
     rejected lines into ``quarantine_table`` (file_name, line_no, reason,
     value), both partitioned by ``capture_date``. A rerun replaces the capture
     dates it covers and leaves the others untouched."""
-    posts = feed.flatten_posts(raw, date_prefix, keep=["file_name"]).withColumn(
+    lines = spread(feed.feed_files(raw, date_prefix), "file_name", "line_no")
+    posts = feed.flatten_posts(lines, keep=["file_name"]).withColumn(
         "capture_date", feed.capture_date()
     ).drop("file_name")
     replace_partitions(posts, posts_table, ["capture_date"])
-    rejects = feed.rejected_lines(raw, date_prefix).withColumn("capture_date", feed.capture_date())
+    rejects = feed.rejected_lines(lines).withColumn("capture_date", feed.capture_date())
     replace_partitions(rejects, quarantine_table, ["capture_date"])
 
 
