@@ -205,3 +205,23 @@ def nowcast_indicator(counts: DataFrame, indicators: DataFrame, k: int = 5,
     )
     report = model.withColumn("phrases", phrase_list.select("phrases").scalar())
     return preds, report
+
+
+def phrase_burst_hours(counts: DataFrame, factor: float = 3.0, min_count: int = 3,
+                       window_hours: int = 24) -> DataFrame:
+    """Hours in which a phrase's count in a county is at least ``min_count``
+    and more than ``factor`` times its mean hourly count over the previous
+    ``window_hours`` hours (hours without mentions count as 0).
+
+    A range frame over the hour index, partitioned by (phrase, fips): each
+    partition holds at most one row per hour of the data's time span.
+    """
+    hour_index = (F.unix_date("date").cast("long") * 24 + F.col("hour")).alias("_h")
+    rows = counts.select("phrase", "fips", "date", "hour", "count", hour_index)
+    w = Window.partitionBy("phrase", "fips").orderBy("_h").rangeBetween(-window_hours, -1)
+    baseline = F.coalesce(F.sum("count").over(w), F.lit(0)) / float(window_hours)
+    return (
+        rows.withColumn("baseline", baseline)
+        .where((F.col("count") >= min_count) & (F.col("count") > factor * F.col("baseline")))
+        .select("phrase", "fips", "date", "hour", "count", "baseline")
+    )

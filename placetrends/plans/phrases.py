@@ -175,6 +175,11 @@ def nowcast_indicator(spark: SparkSession, base_dir: str, k: int = 5, train_peri
     return spark.read.parquet(f"{out}/predictions")
 
 
+def phrase_burst_hours(spark: SparkSession, base_dir: str, factor: float = 3.0, min_count: int = 3) -> DataFrame:
+    """Hours where a phrase's county count jumps above its trailing daily mean."""
+    return trends.phrase_burst_hours(PhraseRun(spark, base_dir).counts(), factor, min_count)
+
+
 # --- reference SQL ---------------------------------------------------------------
 # DuckDB statements over the input tables (views under their own names).
 
@@ -282,3 +287,12 @@ FROM ph
 
 
 PHRASE_INDICATOR_CORRELATION_SQL = correlation_sql()
+
+PHRASE_BURST_HOURS_SQL = PHRASE_CTES + """
+, h AS (SELECT *, CAST(date_diff('day', DATE '1970-01-01', date) AS BIGINT) * 24 + hour AS hi FROM fact),
+b AS (SELECT phrase, fips, date, hour, count,
+             coalesce(sum(count) OVER (PARTITION BY phrase, fips ORDER BY hi
+                                       RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS baseline
+      FROM h)
+SELECT * FROM b WHERE count >= 3 AND count > 3.0 * baseline
+"""

@@ -26,6 +26,7 @@ CASES = [
     (P.county_top_phrases, P.COUNTY_TOP_PHRASES_SQL),
     (P.county_phrase_share, P.COUNTY_PHRASE_SHARE_SQL),
     (P.phrase_indicator_correlation, P.PHRASE_INDICATOR_CORRELATION_SQL),
+    (P.phrase_burst_hours, P.PHRASE_BURST_HOURS_SQL),
 ]
 
 
