@@ -2,9 +2,10 @@
 counts built on them.
 
 Geocoding joins every US-zone located post to the mapping on the location key.
-The caller passes the mapping with a broadcast hint when its checked size allows
-(``session.small_side``); the hint keeps the posts from shuffling, so a location
-holding a large share of the posts costs nothing extra.
+For batch inputs the join broadcasts the mapping when its checked size allows,
+so the posts never shuffle; beyond that size it splits hot locations off
+(``session.skew_safe_join``), so a location holding a large share of the posts
+never lands in one task. County counts aggregate partially before shuffling.
 """
 
 from __future__ import annotations
