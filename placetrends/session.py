@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, stream state and side outputs under it, so it must
-    be on storage every executor can reach.
+    be on storage every executor can reach. Only a local-mode session without
+    the setting gets a fresh temporary folder, since there every task runs on
+    this machine.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder for job files"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job files")
+        d = tempfile.mkdtemp(prefix="placetrends-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 
