@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +94,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     Offsets count code points, ends are exclusive. A null or empty text has no
     spans, repeated rows give repeated rows.
     """
-    allow = lambda m: F.lit(False) if not allowed else m.rlike("|".join(f"(?:{p})" for p in allowed))
+    allow = lambda m: reduce(or_, [m.rlike(pattern) for pattern in allowed], F.lit(False))
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(matches(F.col("text"), ASSIGN), lambda m: F.length(F.regexp_extract(m["match"], ASSIGN, 2)) >= ASSIGNED_LENGTH)
     found = docs.select("doc_id", text.alias("text")).select(
