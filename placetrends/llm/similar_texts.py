@@ -39,8 +39,12 @@ COUNTED, GROUP, QUERIES, TASK = 2**22, 2**18, 2**19, 2**21
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted."""
+    before, shingles = None, np.empty(0, np.uint64)
     for text in batch.column("text").cast(pa.large_binary()):
-        yield np.unique(shingle_hashes(word_hashes(text.as_py()), size))
+        text = text.as_py() or b""
+        if text != before:
+            before, shingles = text, np.unique(shingle_hashes(word_hashes(text), size))
+        yield shingles
 
 
 def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +107,9 @@ def _shingled(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _compare(percent: int):
-    """The function that compares each query with its group; both come as rows of
-    (part, id, shingles), where a part is a group, or a share of its queries."""
+    """The function that compares each query with the members of its group. Both
+    come as rows of (part, id, is_member, is_query, shingles), where a part is a
+    group with all its queries or a share of them."""
 
     def forest(members: pd.DataFrame, queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
         ids = np.unique(np.concatenate([members["id"], queries["id"]]))
@@ -128,9 +133,9 @@ def _compare(percent: int):
         moved = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
 
-    def links(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        members = dict(list(members.drop_duplicates(["part", "id"]).groupby("part")))
-        found = [forest(members[part], own) for part, own in queries.drop_duplicates(["part", "id"]).groupby("part") if part in members]
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [part for _, part in rows.drop_duplicates(["part", "id"]).groupby("part")]
+        found = [forest(part[part["is_member"]], part[part["is_query"]]) for part in parts]
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
 
     return links
@@ -158,28 +163,34 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
                & (percent * F.col("least") <= 100 * F.col("n_shingles")))
         .select("id", "n_shingles", F.col("at").alias("group")).distinct(), "group_visits")
 
-    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([s.view(np.int64) for s in _sets(part, size)], pa.list_(pa.int64()))], ["id", "shingles"])
-
-    texts = attach(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), homes.select("id"), ["id"], "left_semi")
-    contents = materialize(texts.mapInArrow(shingles_of, "id long, shingles array<long>"), "shingle_sets")
-
     loads = visits.groupBy("group").agg(F.ceil(F.sum("n_shingles") / QUERIES).alias("shares"), F.sum("n_shingles").alias("load"))
     loads = materialize(loads, "group_loads")
     tasks = max(1, -(-(loads.agg(F.sum("load")).first()[0] or 0) // TASK))
     part = lambda share: F.xxhash64("group", share).alias("part")
-    task = F.pmod("part", F.lit(tasks)).alias("task")
-    queries = attach(visits, loads, ["group"], "inner").select("id", part(F.pmod(F.xxhash64("id"), "shares")))
+    queries = attach(visits, loads, ["group"], "inner").select(
+        "id", part(F.pmod(F.xxhash64("id"), "shares")), F.lit(False).alias("is_member"), F.lit(True).alias("is_query"))
     members = attach(homes, loads, ["group"], "inner").select(
-        "id", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")).select("id", part(F.col("share")))
-    with_sets = lambda rows: rows.join(contents, "id").select(
-        task, "part", F.col("id").alias("id"), F.col("shingles").alias("shingles")).groupBy("task")
-    compare = _compare(percent)
-    return with_sets(members).cogroup(with_sets(queries)).applyInPandas(compare, "a long, b long")
+        "id", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")).select(
+        "id", part(F.col("share")), F.lit(True).alias("is_member"), F.lit(False).alias("is_query"))
+    # A set that is a member and a query of a part is sent there once.
+    places = materialize(queries.unionByName(members).groupBy("id", "part").agg(
+        F.max("is_member").alias("is_member"), F.max("is_query").alias("is_query")), "places")
+    shared_parts = materialize(places.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part"), "shared_parts")
+    places = materialize(attach(places, shared_parts, ["part"], "left_semi"), "places")
+
+    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                sets = pa.array([s.view(np.int64) for s in _sets(rows, size)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], sets], [*rows.schema.names[:-1], "shingles"])
+
+    texts = attach(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), places, ["id"], "inner")
+    return (
+        texts.select("part", "id", "is_member", "is_query", "text")
+        .mapInArrow(with_shingles, "part long, id long, is_member boolean, is_query boolean, shingles array<long>")
+        .groupBy(F.pmod("part", F.lit(tasks))).applyInPandas(_compare(percent), "a long, b long")
+    )
 
 
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
