@@ -1,42 +1,50 @@
 """The feed ingest jobs: flatten the captured JSON feed into the post table,
 quarantine rejected lines, and load capture dates one at a time.
 
-Outputs are partitioned by capture date and written with dynamic partition
-overwrite, so rerunning a prefix or a date replaces exactly its partitions.
+Outputs are partitioned by capture date, those of the ingest also by feed file, so
+rerunning a prefix or a date replaces exactly what its files gave.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from placetrends.functions.text import WHITE_SPACE
-from placetrends.session import run_dir, spread
+from placetrends.session import materialize, run_dir, spread
 from placetrends.sources import feed
 from placetrends.sources.files import replace_partitions
-from placetrends.sources.schemas import POST_COLUMNS
+from placetrends.sources.schemas import POST_COLUMNS, POST_TABLE
 from placetrends.sources.tables import Tables
 
+PARTITIONS = ["capture_date", "file_name"]
+
 
 def run_ingest(raw: DataFrame, posts_table: str, quarantine_table: str, date_prefix: str = "") -> None:
     """Flatten the feed files of ``date_prefix`` into ``posts_table`` and their
-    rejected lines into ``quarantine_table`` (file_name, line_no, reason,
-    value), both partitioned by ``capture_date``. A rerun replaces the capture
-    dates it covers and leaves the others untouched."""
-    lines = spread(feed.feed_files(raw, date_prefix), "file_name", "line_no")
-    posts = feed.flatten_posts(lines, keep=["file_name"]).withColumn(
-        "capture_date", feed.capture_date()
-    ).drop("file_name")
-    replace_partitions(posts, posts_table, ["capture_date"])
-    rejects = feed.rejected_lines(lines).withColumn("capture_date", feed.capture_date())
-    replace_partitions(rejects, quarantine_table, ["capture_date"])
+    rejected lines into ``quarantine_table`` (line_no, reason, value), both
+    partitioned by ``capture_date`` and ``file_name``. A rerun replaces what the
+    files of its prefix gave before and leaves all others untouched. Each line is
+    parsed once."""
+    status = feed.line_status(feed.feed_files(raw, date_prefix))
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    lines = materialize(
+        feed.flatten_lines(status, ["file_name", "line_no", "reason", value]).withColumn("capture_date", feed.capture_date()),
+        "parsed_lines",
+    )
+    covered = lambda partition: partition["file_name"].startswith(feed.FEED_FILE_PREFIX + date_prefix)
+    kept = lines.where(F.col("reason").isNull()).select(*POST_COLUMNS, *PARTITIONS)
+    replace_partitions(kept, posts_table, PARTITIONS, covered)
+    rejected = lines.where(F.col("reason").isNotNull()).select("line_no", "reason", "value", *PARTITIONS)
+    replace_partitions(rejected, quarantine_table, PARTITIONS, covered)
 
 
 def ingest_posts(spark: SparkSession, base_dir: str, date_prefix: str = "") -> DataFrame:
     """Runs the ingest job on the feed lines in ``base_dir`` and returns the post table."""
     out = run_dir(spark, "ingest_posts")
-    run_ingest(Tables(spark, base_dir).raw_posts, f"{out}/posts", f"{out}/rejected", date_prefix)
-    return spark.read.parquet(f"{out}/posts").select(*POST_COLUMNS)
+    run_ingest(spread(Tables(spark, base_dir).raw_posts, "file_name", "line_no"), f"{out}/posts", f"{out}/rejected", date_prefix)
+    return spark.read.schema(POST_TABLE).parquet(f"{out}/posts")
 
 
 def rejected_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,10 +63,9 @@ def capture_dates(raw: DataFrame) -> list[str]:
 
 def load_capture_dates(raw: DataFrame, table: str, dates) -> None:
     """Load each capture date in turn into ``table``; each load replaces that
-    date's partition with the ingest of that date's files."""
+    date's partition with the ingest of that date's files, or empties it."""
     for d in dates:
-        day = feed.flatten_posts(raw, str(d)).withColumn("capture_date", F.lit(str(d)).cast("date"))
-        replace_partitions(day, table, ["capture_date"])
+        feed.flatten_posts(raw, str(d)).write.mode("overwrite").parquet(f"{table}/capture_date={d}")
 
 
 def append_posts_for_date(spark: SparkSession, base_dir: str, dates=None) -> DataFrame:
@@ -67,8 +74,9 @@ def append_posts_for_date(spark: SparkSession, base_dir: str, dates=None) -> Dat
     raw = Tables(spark, base_dir).raw_posts
     dates = list(dates) if dates is not None else capture_dates(raw)
     table = f"{run_dir(spark, 'append_posts_for_date')}/posts"
+    schema = StructType([*POST_TABLE, StructField("capture_date", DateType())])
     load_capture_dates(raw, table, dates)
-    return spark.read.parquet(table).select(*POST_COLUMNS, "capture_date")
+    return spark.read.schema(schema).parquet(table) if dates else spark.createDataFrame([], schema)
 
 
 # --- reference SQL ---------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from placetrends.functions.text import clean_feed_text
 from placetrends.session import spread
@@ -49,15 +50,16 @@ def capture_date(file_name: str | Column = "file_name") -> Column:
     return F.to_date(F.regexp_extract(c, _CAPTURE_DATE, 1))
 
 
-def _is_object(value: Column) -> Column:
-    # json_object_keys is null for empty, truncated, non-JSON and non-object text.
-    return F.json_object_keys(value).isNotNull()
+def _parsed(value: Column) -> Column:
+    """The line's object, or null when it isn't exactly one complete JSON object:
+    as the only element of an array, nothing can follow it."""
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(FEED_POST), {"allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, F.element_at(one, 1))
 
 
 def line_status(raw: DataFrame) -> DataFrame:
     """Adds ``_post`` (the parsed object) and ``reason`` (null for kept lines)."""
-    post = F.from_json("value", FEED_POST)
-    parsed = raw.withColumn("_post", F.when(_is_object(F.col("value")), post))
+    parsed = raw.withColumn("_post", _parsed(F.col("value")))
     reason = (
         F.when(F.col("_post").isNull(), F.lit(REASON_UNPARSABLE))
         .when(F.col("_post.id").isNull(), F.lit(REASON_NO_ID))
@@ -72,7 +74,9 @@ def _counter(name: str) -> Column:
     )
 
 
-def _flatten(status: DataFrame, keep: list[str]) -> DataFrame:
+def flatten_lines(status: DataFrame, keep: list[str]) -> DataFrame:
+    """The 21 post columns of every line of ``line_status``, rejected ones too,
+    with the columns that ``keep`` names."""
     u, p = "_post.user", "_post.place"
     cols = {
         "tweet_id": F.col("_post.id"),
@@ -97,9 +101,7 @@ def _flatten(status: DataFrame, keep: list[str]) -> DataFrame:
         "place_country_code": clean_feed_text(F.col(f"{p}.country_code")),
         "place_bounding_box_coordinates": F.col(f"{p}.bounding_box.coordinates"),
     }
-    return status.where(F.col("reason").isNull()).select(
-        *[cols[c].alias(c) for c in POST_COLUMNS], *keep
-    )
+    return status.select(*[cols[c].alias(c) for c in POST_COLUMNS], *keep)
 
 
 def flatten_posts(raw: DataFrame, date_prefix: str = "", keep: list[str] | None = None) -> DataFrame:
@@ -109,7 +111,8 @@ def flatten_posts(raw: DataFrame, date_prefix: str = "", keep: list[str] | None
     are stripped; an empty result, absent key or JSON null becomes null. ``keep``
     names raw columns to carry along (e.g. ``file_name``).
     """
-    return _flatten(line_status(spread(feed_files(raw, date_prefix), "file_name", "line_no")), keep or [])
+    status = line_status(spread(feed_files(raw, date_prefix), "file_name", "line_no"))
+    return flatten_lines(status.where(F.col("reason").isNull()), keep or [])
 
 
 def rejected_lines(raw: DataFrame, date_prefix: str | None = None) -> DataFrame:

@@ -3,6 +3,10 @@ and partition-replacing Parquet writes for incremental loads."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -69,12 +73,37 @@ def read_review_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df`` and leaving every other partition untouched."""
+def complete_tables(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the tables directly under ``folder`` whose last write finished."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return {status.getPath().getParent().getName() for status in found or []}
+
+
+def _stored_files(spark: SparkSession, path: str) -> set[str]:
+    try:
+        return set(spark.read.parquet(path).inputFiles())
+    except AnalysisException:  # no table yet, or one without files
+        return set()
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                       covered: Callable[[dict[str, str]], bool] = lambda values: False) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing the partitions
+    present in ``df``. Stored partitions that ``covered`` holds for, given their
+    values by column, but that ``df`` has no rows of, are emptied. Every other
+    partition stays as it is."""
+    spark = df.sparkSession
+    before = _stored_files(spark, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    # A file that is still there belongs to a partition that this write left alone.
+    for folder in {file.rsplit("/", 1)[0] for file in before & _stored_files(spark, path)}:
+        folder = unquote(folder)
+        values = dict(part.split("=", 1) for part in folder.split("/")[-len(partition_cols):])
+        if covered({name: unquote(value) for name, value in values.items()}):
+            df.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(folder)

@@ -124,6 +124,46 @@ def test_rerun_replaces_only_its_dates(spark, root, scratch):
     assert full == feed.flatten_posts(raw).count()
 
 
+# Feed lines made up for the tests below.
+EARLY, LATE, NEXT_DAY = "posts.2026-02-10.01.c000.jsonl", "posts.2026-02-10.12.c000.jsonl", "posts.2026-02-11.01.c000.jsonl"
+
+
+def made_up_feed(spark, rows):
+    return spark.createDataFrame(rows, "file_name string, line_no long, value string")
+
+
+def test_hour_prefixes_of_one_date_both_stay(spark, scratch):
+    raw = made_up_feed(spark, [(EARLY, 1, '{"id": 1}'), (LATE, 1, '{"id": 2}'), (LATE, 2, "cut")])
+    for prefix in ("2026-02-10.0", "2026-02-10.1", "2026-02-10.0"):
+        ingest.run_ingest(raw, f"{scratch}/posts", f"{scratch}/rejected", prefix)
+    assert sorted(r.tweet_id for r in spark.read.parquet(f"{scratch}/posts").collect()) == [1, 2]
+    assert [r.line_no for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [2]
+
+
+def test_files_and_dates_that_yield_nothing_any_more_are_emptied(spark, scratch):
+    full = made_up_feed(spark, [(EARLY, 1, '{"id": 1}'), (LATE, 1, '{"id": 2}'), (NEXT_DAY, 1, '{"id": 3}')])
+    later = made_up_feed(spark, [(EARLY, 1, "cut"), (LATE, 1, '{"id": 2}'), (NEXT_DAY, 1, "cut")])
+    for raw in (full, later):
+        ingest.run_ingest(raw, f"{scratch}/posts", f"{scratch}/rejected", "2026-02-10")
+        ingest.load_capture_dates(raw, f"{scratch}/days", ["2026-02-11"])
+    assert [r.tweet_id for r in spark.read.parquet(f"{scratch}/posts").collect()] == [2]
+    assert spark.read.parquet(f"{scratch}/days").count() == 0
+
+
+def test_prefixes_and_dates_without_rows_give_none(spark, root):
+    base = os.path.join(root, "sf0.001")
+    assert ingest.ingest_posts(spark, base, "1999").collect() == []
+    assert ingest.append_posts_for_date(spark, base, ["1999-01-01"]).collect() == []
+    assert ingest.append_posts_for_date(spark, base, []).collect() == []
+
+
+@pytest.mark.parametrize("line", ['{"id": 1} junk', '{"id": 7}{"id": 8}', '{"id": 7}, {"id": 8}', "{'id': 2}", '{"id": 3, "text": "a\tb"}',
+                                  "[1]", "null", "", "7", None, '[{"id": 1}]', '{"id": 1'])
+def test_lines_that_are_not_one_object_are_unparsable(spark, line):
+    rejected = feed.rejected_lines(made_up_feed(spark, [(EARLY, 1, line)])).collect()
+    assert [r.reason for r in rejected] == ["unparsable"]
+
+
 def test_date_loads_in_any_order(spark, root, scratch):
     raw = Tables(spark, os.path.join(root, "sf0.001")).raw_posts
     dates = ingest.capture_dates(raw)
