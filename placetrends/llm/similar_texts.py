@@ -4,7 +4,7 @@ Every pair of documents whose shingle sets have the wanted similarity is found,
 without comparing all pairs:
 
 1. Equal sets become one. Each set's shingles are ordered from rare to common;
-   two similar sets must share one of their first few.
+   two similar sets must share some of their first few.
 2. Sets are dealt into groups of similar ones: those whose shared shingle
    is the same. A group has a bounded number of words; larger ones are split.
 3. A matrix of shingles by groups tells which groups a set has to look at. There
@@ -32,6 +32,9 @@ from placetrends.session import materialize
 #: The commonest shingles whose counts order the others; bounds what is broadcast.
 #: It changes how many candidates there are, never which pairs are found.
 COMMON_SHINGLES = 2**19
+#: How many of the rarest shingles two similar sets are sure to share; one alone is
+#: often shared by chance.
+SHARED = 4
 #: Shingles counted at once in a task, and those of a group's members, of the
 #: queries that meet it, and of all that a task holds.
 COUNTED, GROUP, QUERIES, TASK = 2**22, 2**18, 2**19, 2**21
@@ -78,7 +81,8 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 def _shingled(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the number of its shingles, a 128-bit signature of their set,
-    and the rarest ones, of which any set with ``percent`` in common has one."""
+    and the rarest ones, of which any set with ``percent`` in common has SHARED, or
+    as many as have to be in common."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +95,7 @@ def _shingled(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(keys):
                     at[at == len(keys)] = 0
                     known = np.where(keys[at] == shingles, counts[at], 0)
-                enough = len(shingles) + (-percent * len(shingles) // 100) + 1 if len(shingles) else 0
+                enough = len(shingles) + (-percent * len(shingles) // 100) + SHARED
                 n.append(len(shingles))
                 low.append(int(shingles.sum(dtype=np.uint64).astype(np.int64)))
                 high.append(int(np.bitwise_xor.reduce(mix(shingles), initial=np.uint64(0)).astype(np.int64)))
@@ -154,14 +158,17 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     homes = materialize(homes, "groups")
 
     placed = attach(hits.select("id", "n_shingles", "shingle"), homes.select("id", "group"), ["id"], "inner")
-    matrix = materialize(placed.groupBy("shingle", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")),
+    matrix = materialize(placed.groupBy("shingle", "group").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("*").alias("n_sets")),
                          "shingles_by_group")
-    other = matrix.select("shingle", F.col("group").alias("at"), "least", "most")
+    other = matrix.select("shingle", F.col("group").alias("at"), "least", "most", "n_sets")
     visits = materialize(
         placed.join(other, "shingle")
-        .where((F.col("at") >= F.col("group")) & (100 * F.col("most") >= percent * F.col("n_shingles"))
+        .where(((F.col("at") > F.col("group")) | (F.col("at") == F.col("group")) & (F.col("n_sets") > 1))
+               & (100 * F.col("most") >= percent * F.col("n_shingles"))
                & (percent * F.col("least") <= 100 * F.col("n_shingles")))
-        .select("id", "n_shingles", F.col("at").alias("group")).distinct(), "group_visits")
+        .groupBy("id", "n_shingles", F.col("at").alias("group")).agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * percent / 100))).drop("shared"), "group_visits")
 
     loads = visits.groupBy("group").agg(F.ceil(F.sum("n_shingles") / QUERIES).alias("shares"), F.sum("n_shingles").alias("load"))
     loads = materialize(loads, "group_loads")
