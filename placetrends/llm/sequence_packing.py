@@ -29,7 +29,7 @@ DIMENSIONS, BITS = 4, 10
 #: Token ids in one range of the sorted documents, which one task cuts.
 RANGE_TOKENS = 2**23
 #: Characters of words that a worker remembers.
-REMEMBERED = 2**24
+REMEMBERED = 2**22
 #: These end a word for str.split, but are ordinary characters for tokenizers.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
 

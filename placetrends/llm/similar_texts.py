@@ -31,7 +31,7 @@ from placetrends.session import materialize
 
 #: The commonest shingles whose counts order the others; bounds what is broadcast.
 #: It changes how many candidates there are, never which pairs are found.
-COMMON_SHINGLES = 2**19
+COMMON_SHINGLES = 2**18
 #: How many of the rarest shingles two similar sets are sure to share; one alone is
 #: often shared by chance.
 SHARED = 4
@@ -74,9 +74,10 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
             yield counted()
 
     top = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
-    order = np.argsort(top["shingle"].to_numpy().view(np.uint64))
-    return top["shingle"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]
+           .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    shingles, n = (top[name].to_numpy() for name in ("shingle", "n"))
+    order = np.argsort(shingles.view(np.uint64))
+    return shingles.view(np.uint64)[order], n[order]
 
 
 def _shingled(docs: DataFrame, size: int, percent: int) -> DataFrame:

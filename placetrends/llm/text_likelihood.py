@@ -122,8 +122,8 @@ class ByteModel:
 
 
 def _sent(counts: DataFrame, total: int) -> dict[str, np.ndarray]:
-    rows = counts.where(F.col("n") >= total * SENT_SHARE).toPandas()
-    return {c: rows[c].to_numpy() for c in rows}
+    rows = counts.where(F.col("n") >= total * SENT_SHARE).toArrow()
+    return {c: rows[c].to_numpy() for c in rows.column_names}
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
