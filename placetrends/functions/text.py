@@ -28,10 +28,16 @@ def text_or_null(c: str | Column) -> Column:
     return F.when(~is_missing(c), c)
 
 
+def lower(c: str | Column) -> Column:
+    """Lower case character by character. ``F.lower`` writes a capital sigma at the
+    end of a word as another letter than elsewhere."""
+    return F.lower(F.translate(col(c), "\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}"))
+
+
 def location_key(c: str | Column) -> Column:
     """The key every location job uses: the profile location lower-cased
     character by character, with no trimming or other normalisation."""
-    return F.lower(col(c))
+    return lower(c)
 
 
 def clean_feed_text(c: str | Column) -> Column:

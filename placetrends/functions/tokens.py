@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placetrends.functions.text import col
+from placetrends.functions.text import col, lower
 
 # Words with inner apostrophes, full stops, commas or hyphens ("it's", "1,200"),
 # runs of two or more dots or hyphens, and any other single visible character.
@@ -18,7 +18,7 @@ DEFAULT_NGRAM_SIZES = (2, 3, 4)
 
 def tokens(text: str | Column, pattern: str = TOKEN_PATTERN) -> Column:
     """Non-overlapping matches, left to right, of ``pattern`` in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(col(text)), F.lit(pattern), F.lit(0))
+    return F.regexp_extract_all(lower(text), F.lit(pattern), F.lit(0))
 
 
 def ngrams(toks: str | Column, n: int) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetrends.functions.text import lower
+
 PLACE_COLUMNS = [
     "geonameid", "name", "latitude", "longitude", "country_code", "cc2",
     "state_code", "county", "population",
@@ -61,8 +63,8 @@ def gazetteer_with_state_names(deduped: DataFrame, states: DataFrame, county_fix
     return deduped.join(st, "state_code", "inner").join(fixes, "geonameid", "left").select(
         *PLACE_COLUMNS,
         fips.alias("fips"),
-        F.lower(F.concat("name", F.lit(", "), "state_code")).alias("std_location"),
-        F.lower(F.concat("name", F.lit(", "), "state_name")).alias("std_full_location"),
+        lower(F.concat("name", F.lit(", "), "state_code")).alias("std_location"),
+        lower(F.concat("name", F.lit(", "), "state_name")).alias("std_full_location"),
         "state_name",
     )
 
@@ -76,7 +78,7 @@ def build_gazetteer(places: DataFrame, states: DataFrame, county_fixes: DataFram
 
 def alias_forms(name="name", state_code="state_code", state_name="state_name"):
     """The six lower-cased spellings of a place with its state, as an array."""
-    n, c, s = F.lower(name), F.lower(state_code), F.lower(state_name)
+    n, c, s = lower(name), lower(state_code), lower(state_name)
     forms = [F.concat(n, F.lit(sep), x) for x in (c, s) for sep in (", ", ",", " ")]
     return F.array_distinct(F.array(*forms))
 
@@ -102,8 +104,8 @@ def largest_place_per_name(gaz: DataFrame) -> DataFrame:
 def region_names(countries: DataFrame, states: DataFrame, keep=KEPT_STATE_NAMES) -> DataFrame:
     """Lower-cased country and state names too broad to count as a city, with
     repeats (enough for an anti join)."""
-    names = countries.select(F.lower("country").alias("location")).unionByName(
-        states.select(F.lower("state_name").alias("location"))
+    names = countries.select(lower("country").alias("location")).unionByName(
+        states.select(lower("state_name").alias("location"))
     )
     return names.where(F.col("location").isNotNull() & ~F.col("location").isin(list(keep)))
 

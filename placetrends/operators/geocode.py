@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetrends.functions.text import is_missing, text_or_null
+from placetrends.functions.text import is_missing, lower, text_or_null
 from placetrends.session import DEFAULT_BROADCAST_ROWS, skew_safe_join
 from placetrends.operators.posts import (
     TEMPERATURE_KEYWORDS, US_TIME_ZONES, is_gps_location, keyword_tags, located_posts,
@@ -84,7 +84,7 @@ def hourly_keyword_counts(geocoded: DataFrame, keywords=TEMPERATURE_KEYWORDS) ->
 def profile_keyword_counts(geocoded: DataFrame, keywords=PROFILE_KEYWORDS) -> DataFrame:
     """Distinct users per (keyword, fips) whose profile description contains the
     keyword on at least one geocoded post."""
-    desc = F.lower(text_or_null("user_description"))
+    desc = lower(text_or_null("user_description"))
     hits = F.array_compact(F.array(*[F.when(desc.contains(k), F.lit(k)) for k in keywords]))
     tagged = geocoded.where(F.col("fips").isNotNull() & F.col("user_id").isNotNull()).select(
         "fips", "user_id", F.explode(hits).alias("keyword")
@@ -131,7 +131,7 @@ def location_coverage(posts: DataFrame, mapping: DataFrame) -> DataFrame:
         .when(is_missing("user_location"), F.lit("missing"))
     )
     per_loc = posts.select(
-        early.alias("class"), F.lower("user_location").alias("location")
+        early.alias("class"), lower("user_location").alias("location")
     ).groupBy("class", "location").agg(F.count(F.lit(1)).alias("posts"))
     keys = mapping.select("location").distinct().withColumn("_mapped", F.lit(True))
     classed = per_loc.join(keys, "location", "left").select(

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetrends.functions.text import lower
+
 WEIGHT = "n_posts"
 
 
@@ -37,7 +39,7 @@ def location_user_counts(located: DataFrame) -> DataFrame:
     """Distinct (raw spelling, user) pairs per lower-cased location: a user who
     wrote ``Oak`` and ``OAK`` counts twice under ``oak``."""
     pairs = located.where(F.col("user_id").isNotNull()).select("user_location", "user_id").distinct()
-    return pairs.groupBy(F.lower("user_location").alias("location")).agg(
+    return pairs.groupBy(lower("user_location").alias("location")).agg(
         F.count(F.lit(1)).alias("user_count")
     )
 
@@ -50,13 +52,14 @@ def folded_location_user_counts(located: DataFrame) -> DataFrame:
     )
 
 
-def approx_location_user_counts(located: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per location, in fixed memory
-    per group; at least 1 for every location that has a user."""
+def approx_location_user_counts(located: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimate of distinct users per location by a sketch whose error is below 1%
+    and whose size grows with the users until it has all its registers, so the many
+    locations of a few users need a few bytes each."""
     return (
         located.where(F.col("user_id").isNotNull())
         .groupBy("location")
-        .agg(F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("long").alias("user_count"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).alias("user_count"))
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetrends.functions.text import lower
 from placetrends.operators.gazetteer import largest_place_per_name, place_aliases
 
 MAPPING_COLUMNS = ["location", "std_location", "user_count", "geonameid", "population", "fips"]
@@ -38,7 +39,7 @@ def match_city(counts: DataFrame, gaz: DataFrame) -> DataFrame:
     exact name. ``LeRoy`` and ``Leroy`` are separate names, so one location can
     match twice."""
     lookup = largest_place_per_name(gaz).select(
-        F.lower("name").alias("_key"), "geonameid", "std_location", "population", "fips"
+        lower("name").alias("_key"), "geonameid", "std_location", "population", "fips"
     )
     return counts.join(F.broadcast(lookup), counts["location"] == lookup["_key"]).select(*MAPPING_COLUMNS)
 
@@ -65,7 +66,7 @@ def exact_lookup(gaz_named: DataFrame) -> DataFrame:
     fields = ["geonameid", "std_location", "population", "fips"]
     aliases = place_aliases(gaz_named, fields[1:]).select(F.col("alias").alias("_key"), *fields)
     names = largest_place_per_name(gaz_named.select(*[c for c in gaz_named.columns if c != "state_name"]))
-    return aliases.unionByName(names.select(F.lower("name").alias("_key"), *fields))
+    return aliases.unionByName(names.select(lower("name").alias("_key"), *fields))
 
 
 def resolve_locations(counts: DataFrame, gaz_named: DataFrame, consensus: DataFrame) -> DataFrame:

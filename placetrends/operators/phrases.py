@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetrends.functions.text import is_integer_text, text_or_null
+from placetrends.functions.text import is_integer_text, lower, text_or_null
 from placetrends.functions.tokens import DEFAULT_NGRAM_SIZES, TOKEN_PATTERN, ngrams, tokens
 from placetrends.operators.posts import with_post_time
-from placetrends.session import small_side
+from placetrends.session import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_side
 
 GRAM_COLUMNS = ["ngram", "fips", "geonameid", "date", "hour"]
 PHRASE_COUNT_COLUMNS = ["phrase", "date", "hour", "fips", "count"]
@@ -23,7 +23,7 @@ PHRASE_COUNT_COLUMNS = ["phrase", "date", "hour", "fips", "count"]
 
 def phrase_dictionary(titles: DataFrame) -> DataFrame:
     """Distinct page titles, lower-cased, with underscores as spaces."""
-    return titles.select(F.translate(F.lower("title"), "_", " ").alias("phrase")).distinct()
+    return titles.select(F.translate(lower("title"), "_", " ").alias("phrase")).distinct()
 
 
 def tokenized_posts(geocoded: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
@@ -77,11 +77,17 @@ def post_ngrams(tok: DataFrame, sizes=DEFAULT_NGRAM_SIZES) -> DataFrame:
     return _gram_rows(tok, False, sizes).select(*GRAM_COLUMNS)
 
 
+def matchable_phrases(dictionary: DataFrame, sizes=DEFAULT_NGRAM_SIZES) -> DataFrame:
+    """Distinct phrases, as ``ngram``, that are short enough to be a gram."""
+    short = F.size(F.split("phrase", " ")) <= max(1, *sizes)
+    return dictionary.where(short).select(F.col("phrase").alias("ngram")).distinct()
+
+
 def dictionary_grams(tok: DataFrame, stopwords: DataFrame, dictionary: DataFrame,
                      sizes=DEFAULT_NGRAM_SIZES, extra: list[str] | None = None) -> DataFrame:
     """Unigrams and n-grams that are dictionary phrases, each gram row once."""
     grams = _drop_stopword_unigrams(_gram_rows(tok, True, sizes), stopwords)
-    phrases = small_side(dictionary.select(F.col("phrase").alias("ngram")).distinct())
+    phrases = small_side(matchable_phrases(dictionary, sizes))
     return grams.join(phrases, "ngram", "left_semi").select(*GRAM_COLUMNS, *(extra or []))
 
 
@@ -93,3 +99,15 @@ def count_phrases(dict_grams: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .select(*PHRASE_COUNT_COLUMNS)
     )
+
+
+def count_dictionary_phrases(tok: DataFrame, stopwords: DataFrame, dictionary: DataFrame, sizes=DEFAULT_NGRAM_SIZES,
+                             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``count_phrases`` of ``dictionary_grams``. A dictionary too large to
+    broadcast meets the counts of all grams instead of every gram, so no common
+    phrase sends all its mentions to one task."""
+    phrases = matchable_phrases(dictionary, sizes)
+    grams = _drop_stopword_unigrams(_gram_rows(tok, True, sizes), stopwords)
+    if fits_broadcast(phrases, max_broadcast_rows):
+        return count_phrases(grams.join(F.broadcast(phrases), "ngram", "left_semi"))
+    return count_phrases(grams).join(phrases.withColumnRenamed("ngram", "phrase"), "phrase", "left_semi").select(*PHRASE_COUNT_COLUMNS)

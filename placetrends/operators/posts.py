@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetrends.functions.text import is_missing, location_key, text_or_null
+from placetrends.functions.text import is_missing, location_key, lower, text_or_null
 from placetrends.functions.time import created_timestamp, utc_date, utc_hour
 
 # The eight time-zone labels that stand in for "is in the US"; matched exactly.
@@ -65,7 +65,7 @@ def us_zone_posts(posts: DataFrame, zones=US_TIME_ZONES) -> DataFrame:
 
 def keyword_tags(text: str | Column, keywords: dict[str, str] = TEMPERATURE_KEYWORDS) -> Column:
     """Array of the keyword names whose pattern occurs in the lower-cased text."""
-    t = F.lower(F.col(text) if isinstance(text, str) else text)
+    t = lower(F.col(text) if isinstance(text, str) else text)
     hits = [F.when(t.rlike(pattern), F.lit(name)) for name, pattern in keywords.items()]
     return F.array_compact(F.array(*hits))
 
@@ -80,7 +80,7 @@ def gps_coordinates(loc: str | Column = "user_location") -> tuple[Column, Column
     """(marker, latitude, longitude) of a phone location; empty or null parts
     when it is not one."""
     c = F.col(loc) if isinstance(loc, str) else loc
-    marker = F.lower(F.regexp_extract(c, GPS_LOCATION, 1))
+    marker = lower(F.regexp_extract(c, GPS_LOCATION, 1))
     marker = F.when(marker == "iphone", F.lit("iphone")).when(marker != "", F.lit("ut"))
     lat = F.regexp_extract(c, GPS_LOCATION, 2).try_cast("double")
     lon = F.regexp_extract(c, GPS_LOCATION, 3).try_cast("double")

@@ -100,7 +100,7 @@ def county_top_phrases(counts: DataFrame, k: int = 10, min_count: int = 20) -> D
     """Per county, the ``k`` phrases with the highest pointwise mutual
     information ln(c(p,f) N / (c(p) c(f)))."""
     m = phrase_county_matrix(counts).where(F.col("c_p") >= min_count)
-    pmi = F.log((F.col("c_pf") * F.col("n_all")) / (F.col("c_p") * F.col("c_f")))
+    pmi = F.log((F.col("c_pf") / F.col("c_p")) * (F.col("n_all") / F.col("c_f")))
     scored = m.select("fips", "phrase", F.col("c_pf").alias("count"), pmi.alias("pmi"))
     w = Window.partitionBy("fips").orderBy(F.desc("pmi"), F.desc("count"), F.asc("phrase"))
     return (
@@ -207,7 +207,7 @@ def nowcast_indicator(counts: DataFrame, indicators: DataFrame, k: int = 5,
     return preds, report
 
 
-def phrase_burst_hours(counts: DataFrame, factor: float = 3.0, min_count: int = 3,
+def phrase_burst_hours(counts: DataFrame, factor: float = 3.0, min_count: int = 1,
                        window_hours: int = 24) -> DataFrame:
     """Hours in which a phrase's count in a county is at least ``min_count``
     and more than ``factor`` times its mean hourly count over the previous

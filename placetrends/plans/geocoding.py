@@ -54,12 +54,12 @@ def standardized_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     table = geo.standardized_posts(geocoded(spark, base_dir, run), run.gaz)
     path = f"{run_dir(spark, 'standardized_posts')}/standardized_posts"
     write_standardized_posts(table, path)
-    return spark.read.parquet(path).drop("post_date")
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def write_standardized_posts(table: DataFrame, path: str) -> None:
     dated = table.withColumn("post_date", utc_date(created_timestamp("tweet_created_at")))
-    dated.write.mode("overwrite").partitionBy("post_date").parquet(path)
+    dated.hint("rebalance", "post_date").write.mode("overwrite").partitionBy("post_date").parquet(path)
 
 
 def keyword_county_counts(spark: SparkSession, base_dir: str, keywords=TEMPERATURE_KEYWORDS,

@@ -185,13 +185,13 @@ def unmatched_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Standardization(spark, base_dir).queue
+    return Standardization(spark, base_dir, checkpoint=True).queue
 
 
 def review_batch_export(spark: SparkSession, base_dir: str, k: int = 8000,
                         markers=mt.PHONE_MARKERS) -> DataFrame:
     """Cuts the review batch, writes it as one quoted CSV file and returns it."""
-    batch = Standardization(spark, base_dir).batch(k, markers)
+    batch = Standardization(spark, base_dir, checkpoint=True).batch(k, markers)
     path = f"{run_dir(spark, 'review_batch_export')}/review_batch"
     write_review_csv(batch, path)
     back = read_review_csv(spark, path, batch.schema)
@@ -200,7 +200,7 @@ def review_batch_export(spark: SparkSession, base_dir: str, k: int = 8000,
 
 def county_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users per county from the final mapping; also written as sorted TSV."""
-    counts = Standardization(spark, base_dir).county_counts
+    counts = materialize(Standardization(spark, base_dir).county_counts, "county_counts")
     write_tsv(counts, f"{run_dir(spark, 'county_user_counts')}/county_counts",
               order_by=[F.desc("user_count"), "fips"], single_file=True)
     return counts

@@ -20,9 +20,12 @@ from placetrends.operators.geocode import geocode_posts
 from placetrends.plans.geocoding import GEOCODED_CTES, classes_sql
 from placetrends.plans.standardize import Standardization
 from placetrends.session import DEFAULT_BROADCAST_ROWS, materialize, run_dir, spread
-from placetrends.sources.files import replace_partitions, write_tsv
+from placetrends.sources.files import read_stored, replace_partitions, write_tsv
 from placetrends.sources.tables import Tables
 
+PHRASE_COUNTS = "phrase string, date date, hour int, fips string, count bigint"
+DATES_PER_BATCH = 31
+
 
 class PhraseRun:
     """The tokenised geocoded posts and phrase counts of one run."""
@@ -52,7 +55,7 @@ class PhraseRun:
         return ph.dictionary_grams(self.tokens(mapping), self.tables.stopwords, self.dictionary())
 
     def counts(self, mapping: DataFrame | None = None) -> DataFrame:
-        return ph.count_phrases(self.dictionary_grams(mapping))
+        return ph.count_dictionary_phrases(self.tokens(mapping), self.tables.stopwords, self.dictionary())
 
 
 def phrase_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,8 +88,9 @@ def dictionary_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_counts(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Builds the fact table, writes it partitioned by date and returns it."""
     path = out_path or f"{run_dir(spark, 'phrase_counts')}/phrase_counts"
-    PhraseRun(spark, base_dir).counts().write.mode("overwrite").partitionBy("date").parquet(path)
-    return spark.read.parquet(path).select(*ph.PHRASE_COUNT_COLUMNS)
+    counts = PhraseRun(spark, base_dir).counts().hint("rebalance", "date")
+    counts.write.mode("overwrite").partitionBy("date").parquet(path)
+    return spark.read.schema(PHRASE_COUNTS).parquet(path).select(*ph.PHRASE_COUNT_COLUMNS)
 
 
 def post_dates(spark: SparkSession, base_dir: str) -> list:
@@ -99,15 +103,20 @@ def refresh_phrase_counts(spark: SparkSession, base_dir: str, batches=None,
                           table_path: str | None = None) -> DataFrame:
     """Updates the fact table one batch of UTC dates at a time; each batch is
     recomputed from all posts of its dates and replaces only those date
-    partitions, so reruns and any order give the same table. By default every
-    date is its own batch."""
+    partitions, so reruns and any order give the same table; a date without
+    phrases any more is emptied. A batch reads the posts once, so by default it has
+    up to DATES_PER_BATCH dates."""
     path = table_path or f"{run_dir(spark, 'refresh_phrase_counts')}/phrase_counts"
     run = Standardization(spark, base_dir)
     mapping = materialize(run.mapping, "mapping")
-    for dates in batches if batches is not None else [[d] for d in post_dates(spark, base_dir)]:
-        counts = PhraseRun(spark, base_dir, dates=[str(d) for d in dates]).counts(mapping)
-        replace_partitions(counts, path, ["date"])
-    return spark.read.parquet(path).select(*ph.PHRASE_COUNT_COLUMNS)
+    if batches is None:
+        every = post_dates(spark, base_dir)
+        batches = [every[k : k + DATES_PER_BATCH] for k in range(0, len(every), DATES_PER_BATCH)]
+    for dates in batches:
+        names = {str(d) for d in dates}
+        counts = PhraseRun(spark, base_dir, dates=sorted(names)).counts(mapping).hint("rebalance", "date")
+        replace_partitions(counts, path, ["date"], lambda partition, names=names: partition["date"] in names)
+    return read_stored(spark, path, PHRASE_COUNTS)
 
 
 # --- queries over the fact table ----------------------------------------------------
@@ -175,7 +184,7 @@ def nowcast_indicator(spark: SparkSession, base_dir: str, k: int = 5, train_peri
     return spark.read.parquet(f"{out}/predictions")
 
 
-def phrase_burst_hours(spark: SparkSession, base_dir: str, factor: float = 3.0, min_count: int = 3) -> DataFrame:
+def phrase_burst_hours(spark: SparkSession, base_dir: str, factor: float = 3.0, min_count: int = 1) -> DataFrame:
     """Hours where a phrase's county count jumps above its trailing daily mean."""
     return trends.phrase_burst_hours(PhraseRun(spark, base_dir).counts(), factor, min_count)
 
@@ -294,5 +303,5 @@ b AS (SELECT phrase, fips, date, hour, count,
              coalesce(sum(count) OVER (PARTITION BY phrase, fips ORDER BY hi
                                        RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS baseline
       FROM h)
-SELECT * FROM b WHERE count >= 3 AND count > 3.0 * baseline
+SELECT * FROM b WHERE count > 3.0 * baseline
 """

@@ -87,6 +87,11 @@ def _stored_files(spark: SparkSession, path: str) -> set[str]:
         return set()
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``; no rows when nothing was ever written there."""
+    return spark.read.schema(schema).parquet(path) if _stored_files(spark, path) else spark.createDataFrame([], schema)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
                        covered: Callable[[dict[str, str]], bool] = lambda values: False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing the partitions

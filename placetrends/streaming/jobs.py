@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetrends.functions.text import lower
 from placetrends.functions.time import utc_date, utc_hour
 from placetrends.operators import phrases as ph
 from placetrends.operators.geocode import geocode_posts
@@ -71,7 +72,7 @@ def start_location_user_counts(post_stream: DataFrame, out_path: str, checkpoint
         .select("user_location", "user_id")
         .dropDuplicates(["user_location", "user_id"])
     )
-    counts = pairs.groupBy(F.lower("user_location").alias("location")).agg(
+    counts = pairs.groupBy(lower("user_location").alias("location")).agg(
         F.count(F.lit(1)).alias("user_count")
     )
     return _trigger(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placetrends.operators import phrases as ph
 from placetrends.plans.geocoding import join_ready_mapping
 from placetrends.plans.standardize import Standardization
-from placetrends.session import run_dir
+from placetrends.session import materialize, run_dir
 from placetrends.sources.schemas import POST_COLUMNS
 from placetrends.sources.tables import Tables
 from placetrends.streaming import jobs
@@ -58,7 +58,7 @@ def stream_hourly_phrase_counts(spark: SparkSession, base_dir: str, lateness: st
     t = Tables(spark, base_dir)
     mapping = join_ready_mapping(Standardization(spark, base_dir))
     q = jobs.start_hourly_phrase_counts(
-        _posts(spark, base_dir), mapping, t.stopwords, ph.phrase_dictionary(t.titles),
+        _posts(spark, base_dir), mapping, t.stopwords, materialize(ph.phrase_dictionary(t.titles), "dictionary"),
         f"{out}/hours", f"{out}/checkpoint", lateness,
     )
     q.awaitTermination()

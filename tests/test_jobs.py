@@ -60,3 +60,13 @@ def test_nowcast_fit_is_least_squares(spark, root):
     assert abs(m["a"] - a) < 1e-6 and abs(m["b"] - b) < 1e-6
     for r in preds.limit(20).collect():
         assert abs(r["predicted"] - (m["a"] + m["b"] * r["x"])) < 1e-9
+
+
+def test_crowd_store_goes_on_where_an_earlier_session_stopped(spark, root, scratch):
+    base = os.path.join(root, "sf0.001")
+    run = Standardization(spark, base)
+    batches = crowd_updates.vote_batches(run.tables.votes, 2)
+    crowd_updates.CrowdMappingStore(run, scratch).apply_batch("none", run.tables.votes.limit(0))
+    for number, votes in enumerate(batches):
+        crowd_updates.CrowdMappingStore(Standardization(spark, base), scratch).apply_batch(number, votes)
+    assert _rows(crowd_updates.CrowdMappingStore(run, scratch).mapping()) == _rows(run.mapping)

@@ -7,6 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from placetrends.functions.text import lower
+from placetrends.operators import heavy_hitters
+from placetrends.operators import phrases as phrase_ops
+from placetrends.operators import trends as trend_ops
 from placetrends.operators import crowd, gazetteer, locations, maps, matching, phrases, trends
 from placetrends.operators.geocode import keyword_county_counts
 from placetrends.operators.posts import located_posts, tag_keywords, typed_posts
@@ -212,3 +216,35 @@ def test_skew_safe_join_without_broadcast(spark, root):
     split = skew_safe_join(located, mapping, "location", max_broadcast_rows=1, hot_key_rows=20)
     assert sorted(map(tuple, split.select(*cols).collect()), key=repr) == plain
     assert geocode_posts(run.posts, mapping, max_broadcast_rows=1).count() == geocode_posts(run.posts, mapping).count()
+
+
+def test_words_are_lower_cased_character_by_character(spark):
+    # A final capital sigma, made up for the test.
+    row = spark.createDataFrame([("ΟΔΟΣ İx É",)], "t string").select(lower("t").alias("t")).first()
+    assert row.t.startswith("οδοσ ") and row.t.endswith("é")
+
+
+def test_phrase_counts_are_the_same_without_a_broadcast_dictionary(spark):
+    tok = spark.createDataFrame(
+        [("001", 1, dt.date(2026, 2, 10), 3, ["snow", "day", "snow", "day"]), (None, 1, dt.date(2026, 2, 10), 3, ["snow"])],
+        "fips string, geonameid long, date date, hour int, tokens array<string>").withColumn("created_ts", F.lit(None).cast("timestamp"))
+    words = spark.createDataFrame([("the",)], "word string")
+    titles = spark.createDataFrame([("snow day",), ("snow",), ("a title of far too many words",)], "phrase string")
+    for limit in (0, 1000):
+        found = phrase_ops.count_dictionary_phrases(tok, words, titles, max_broadcast_rows=limit).collect()
+        assert sorted((r.phrase, r["count"]) for r in found) == [("snow", 1), ("snow day", 2)]
+
+
+def test_pmi_of_very_large_counts(spark):
+    counts = spark.createDataFrame([(p, f, 4 * 10**17) for p in "ab" for f in ("001", "002")], "phrase string, fips string, count long")
+    assert all(abs(r.pmi) < 1e-9 for r in trend_ops.county_top_phrases(counts).collect())
+
+
+def test_small_bursts_are_listed(spark):
+    counts = spark.createDataFrame([("snow day", "001", dt.date(2026, 2, 10), 3, 1)], "phrase string, fips string, date date, hour int, count long")
+    assert trend_ops.phrase_burst_hours(counts).count() == 1
+
+
+def test_evenly_common_phrases_fill_the_top(spark):
+    counts = spark.range(5000).selectExpr("concat('p', id) as phrase", "1L as count").repartition(16)
+    assert heavy_hitters.approx_top_phrases(counts, 100).count() == 100

@@ -119,7 +119,7 @@ def test_misra_gries_bound(spark, seed):
         exact[p] = exact.get(p, 0) + c
     n = sum(exact.values())
     eps = 0.001
-    est = {r["phrase"]: r["count"] for r in heavy_hitters.misra_gries(df, eps, fan_in=4).collect()}
+    est = {r["phrase"]: r["count"] for r in heavy_hitters.misra_gries(df, eps).collect()}
     assert all(0 <= exact[p] - e <= eps * n for p, e in est.items())
     assert all(exact[p] <= eps * n for p in exact if p not in est)
 
