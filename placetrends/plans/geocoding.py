@@ -54,7 +54,7 @@ def standardized_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     table = geo.standardized_posts(geocoded(spark, base_dir, run), run.gaz)
     path = f"{run_dir(spark, 'standardized_posts')}/standardized_posts"
     write_standardized_posts(table, path)
-    return spark.read.schema(table.schema).parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def write_standardized_posts(table: DataFrame, path: str) -> None:

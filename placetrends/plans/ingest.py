@@ -44,7 +44,7 @@ def ingest_posts(spark: SparkSession, base_dir: str, date_prefix: str = "") -> D
     """Runs the ingest job on the feed lines in ``base_dir`` and returns the post table."""
     out = run_dir(spark, "ingest_posts")
     run_ingest(spread(Tables(spark, base_dir).raw_posts, "file_name", "line_no"), f"{out}/posts", f"{out}/rejected", date_prefix)
-    return spark.read.schema(POST_TABLE).parquet(f"{out}/posts")
+    return spark.read.schema(POST_TABLE).parquet(f"{out}/posts").select(*POST_COLUMNS)
 
 
 def rejected_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def refresh_phrase_counts(spark: SparkSession, base_dir: str, batches=None,
         names = {str(d) for d in dates}
         counts = PhraseRun(spark, base_dir, dates=sorted(names)).counts(mapping).hint("rebalance", "date")
         replace_partitions(counts, path, ["date"], lambda partition, names=names: partition["date"] in names)
-    return read_stored(spark, path, PHRASE_COUNTS)
+    return read_stored(spark, path, PHRASE_COUNTS).select(*ph.PHRASE_COUNT_COLUMNS)
 
 
 # --- queries over the fact table ----------------------------------------------------
