@@ -225,3 +225,63 @@ def phrase_burst_hours(counts: DataFrame, factor: float = 3.0, min_count: int =
         .where((F.col("count") >= min_count) & (F.col("count") > factor * F.col("baseline")))
         .select("phrase", "fips", "date", "hour", "count", "baseline")
     )
+
+
+def phrase_rank_changes(counts: DataFrame) -> DataFrame:
+    """Each phrase's rank by mentions on each date, and how many ranks it rose
+    since the calendar day before. Equal counts share a rank.
+
+    Ranks come from the distinct counts of a date, of which there are few however
+    many phrases it has, so no task sorts a whole day."""
+    daily = counts.groupBy("phrase", "date").agg(F.sum("count").cast("long").alias("count")).where("count > 0")
+    levels = daily.groupBy("date", "count").agg(F.count(F.lit(1)).alias("_phrases"))
+    above = Window.partitionBy("date").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select("date", "count", (F.coalesce(F.sum("_phrases").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    days = Window.partitionBy("phrase").orderBy("date")
+    day_before = F.lag("date").over(days) == F.date_sub("date", 1)
+    return daily.join(ranks, ["date", "count"]).withColumn(
+        "previous_rank", F.when(day_before, F.lag("rank").over(days))
+    ).select("phrase", "date", "count", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
+
+
+def adjoining_regions(regions: DataFrame) -> DataFrame:
+    """Ordered pairs (``fips``, ``other``) of regions whose bounding boxes overlap or
+    touch. Such boxes share a one-degree cell, on which they are joined."""
+    span = lambda low, high: F.explode(F.sequence(F.floor(low), F.floor(high)))
+    boxes = regions.select("fips", "min_lon", "max_lon", "min_lat", "max_lat", span("min_lon", "max_lon").alias("x")).select(
+        "*", span("min_lat", "max_lat").alias("y"))
+    other = boxes.select("x", "y", *[F.col(c).alias(f"_{c}") for c in boxes.columns[:5]])
+    return boxes.join(other, ["x", "y"]).where(
+        (F.col("fips") != F.col("_fips"))
+        & (F.col("min_lon") <= F.col("_max_lon")) & (F.col("_min_lon") <= F.col("max_lon"))
+        & (F.col("min_lat") <= F.col("_max_lat")) & (F.col("_min_lat") <= F.col("max_lat"))
+    ).select("fips", F.col("_fips").alias("other")).distinct()
+
+
+def phrase_clustering(counts: DataFrame, regions: DataFrame, min_count: int = 20) -> DataFrame:
+    """Moran's I of each phrase's share of local mentions over adjoining counties:
+    near 1 when counties that favour a phrase adjoin, near 0 when they are scattered.
+
+    Counties without the phrase add to the sums only through its mean, so they are
+    never listed. Null when no counties adjoin or all shares are equal."""
+    share = county_phrase_share(counts)
+    counties = share.select("fips").distinct().join(regions, "fips")
+    pairs = adjoining_regions(counties)
+    degrees = counties.select("fips").join(pairs.groupBy("fips").agg(F.count(F.lit(1)).alias("degree")), "fips", "left").fillna(0, ["degree"])
+    totals = share.groupBy("phrase").agg(F.sum("count").cast("long").alias("total")).where(F.col("total") >= min_count)
+    x = share.join(totals, "phrase", "left_semi").join(F.broadcast(degrees), "fips").select("phrase", "fips", "share", "degree")
+    products = (
+        x.join(F.broadcast(pairs), "fips").select("phrase", F.col("other").alias("fips"), F.col("share").alias("_near"))
+        .join(x, ["phrase", "fips"]).groupBy("phrase").agg(F.sum(F.col("share") * F.col("_near")).alias("sxy")))
+    sums = x.groupBy("phrase").agg(
+        F.sum("share").alias("sx"), F.sum(F.col("share") * F.col("share")).alias("sxx"),
+        F.sum(F.col("share") * F.col("degree")).alias("sxd"), F.count(F.lit(1)).alias("listed"),
+        F.min("share").alias("least"), F.max("share").alias("most"))
+    size = degrees.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("w"))).scalar()
+    n, w, mean = F.col("_size.n"), F.col("_size.w"), F.col("sx") / F.col("_size.n")
+    cross = F.coalesce("sxy", F.lit(0.0)) - 2 * mean * F.col("sxd") + mean * mean * w
+    spread = F.col("sxx") - F.col("sx") * mean
+    varies = (F.col("listed") < n) | (F.col("least") < F.col("most"))
+    moran = F.when((w > 0) & varies & (spread > 0), n / w * cross / spread)
+    return totals.join(sums, "phrase", "left").join(products, "phrase", "left").withColumn("_size", size).select(
+        "phrase", "total", moran.alias("moran_i"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetrends.operators import crowd, place_suggestions
 from placetrends.operators import gazetteer as gz
 from placetrends.operators import locations as loc
 from placetrends.operators import matching as mt
@@ -184,6 +185,19 @@ def unmatched_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return Standardization(spark, base_dir).unmatched
 
 
+def suggest_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A place for each unresolved location that contains the spelling of one, so
+    that the crowd need not be asked."""
+    run = Standardization(spark, base_dir, checkpoint=True)
+    open_locations = run.unmatched.join(F.broadcast(run.blocklist), "location", "left_anti")
+    return place_suggestions.suggest_places(open_locations, run.gaz_named)
+
+
+def crowd_worker_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each crowd worker agrees with others on the same task."""
+    return crowd.worker_quality(Tables(spark, base_dir).votes)
+
+
 def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return Standardization(spark, base_dir, checkpoint=True).queue
 
@@ -433,3 +447,14 @@ SELECT tweet_id, user_id,
        ts AS created_ts, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour
 FROM t
 """
+CROWD_WORKER_QUALITY_SQL = """
+WITH a AS (SELECT DISTINCT assignment_id, hit_id, worker_id, epoch_us(submit_time) - epoch_us(accept_time) AS us,
+                  coalesce(answer_category, '') AS category,
+                  CASE WHEN answer_category = 'city' THEN trim(coalesce(answer_geonameid, '')) END AS place FROM votes),
+p AS (SELECT a.worker_id, count(*) AS pairs,
+             count(*) FILTER (a.category = b.category AND a.place IS NOT DISTINCT FROM b.place) AS agreeing
+      FROM a JOIN a b ON a.hit_id = b.hit_id AND a.worker_id <> b.worker_id GROUP BY a.worker_id)
+SELECT a.worker_id, count(*), coalesce(any_value(pairs), 0), coalesce(any_value(agreeing), 0),
+       any_value(agreeing) / any_value(pairs), avg(us) / 1e6
+FROM a LEFT JOIN p ON a.worker_id = p.worker_id GROUP BY a.worker_id
+"""

@@ -58,11 +58,19 @@ class PhraseRun:
         return ph.count_dictionary_phrases(self.tokens(mapping), self.tables.stopwords, self.dictionary())
 
 
-def phrase_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The phrase fact table as a written table in the work folder."""
+def phrase_fact(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    """The phrase fact table as a written table: the one at ``stored``, a path that
+    ``phrase_counts`` wrote, or a new one in the work folder."""
+    if stored:
+        return read_stored(spark, stored, PHRASE_COUNTS)
     return materialize(PhraseRun(spark, base_dir).counts(), "phrase_counts")
 
 
+def _counts(spark: SparkSession, base_dir: str, stored: str | None) -> DataFrame:
+    """The fact table for a query that reads it once."""
+    return phrase_fact(spark, base_dir, stored) if stored else PhraseRun(spark, base_dir).counts()
+
+
 # --- terms ---------------------------------------------------------------------
 
 def phrase_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,30 +128,31 @@ def refresh_phrase_counts(spark: SparkSession, base_dir: str, batches=None,
 
 
 # --- queries over the fact table ----------------------------------------------------
+# ``stored`` names a fact table of an earlier run, which is then read instead of built.
 
-def phrase_daily_series(spark: SparkSession, base_dir: str, phrases=("snow day",)) -> DataFrame:
-    return trends.phrase_daily_series(PhraseRun(spark, base_dir).counts(), phrases)
+def phrase_daily_series(spark: SparkSession, base_dir: str, phrases=("snow day",), stored: str | None = None) -> DataFrame:
+    return trends.phrase_daily_series(_counts(spark, base_dir, stored), phrases)
 
 
-def sleep_cycle_profile(spark: SparkSession, base_dir: str, groups=trends.SLEEP_CYCLE_GROUPS) -> DataFrame:
-    return trends.sleep_cycle_profile(PhraseRun(spark, base_dir).counts(), groups)
+def sleep_cycle_profile(spark: SparkSession, base_dir: str, groups=trends.SLEEP_CYCLE_GROUPS, stored: str | None = None) -> DataFrame:
+    return trends.sleep_cycle_profile(_counts(spark, base_dir, stored), groups)
 
 
-def top_phrases(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
-    return trends.top_phrases(PhraseRun(spark, base_dir).counts(), k)
+def top_phrases(spark: SparkSession, base_dir: str, k: int = 100, stored: str | None = None) -> DataFrame:
+    return trends.top_phrases(_counts(spark, base_dir, stored), k)
 
 
-def approx_top_phrases(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
-    return heavy_hitters.approx_top_phrases(PhraseRun(spark, base_dir).counts(), k)
+def approx_top_phrases(spark: SparkSession, base_dir: str, k: int = 100, stored: str | None = None) -> DataFrame:
+    return heavy_hitters.approx_top_phrases(_counts(spark, base_dir, stored), k)
 
 
-def phrase_county_totals(spark: SparkSession, base_dir: str, pattern: str = "snow") -> DataFrame:
-    return trends.phrase_county_totals(PhraseRun(spark, base_dir).counts(), pattern)
+def phrase_county_totals(spark: SparkSession, base_dir: str, pattern: str = "snow", stored: str | None = None) -> DataFrame:
+    return trends.phrase_county_totals(_counts(spark, base_dir, stored), pattern)
 
 
-def phrase_county_map(spark: SparkSession, base_dir: str, pattern: str = "snow") -> DataFrame:
+def phrase_county_map(spark: SparkSession, base_dir: str, pattern: str = "snow", stored: str | None = None) -> DataFrame:
     """County totals for a phrase pattern (written as sorted TSV) and their classes."""
-    totals = materialize(trends.phrase_county_totals(PhraseRun(spark, base_dir).counts(), pattern))
+    totals = materialize(trends.phrase_county_totals(_counts(spark, base_dir, stored), pattern))
     out = run_dir(spark, "phrase_county_map")
     write_tsv(totals, f"{out}/county_totals", order_by=[F.desc("count"), "fips"])
     classes = maps.county_classes(totals, Tables(spark, base_dir).map_regions)
@@ -151,42 +160,52 @@ def phrase_county_map(spark: SparkSession, base_dir: str, pattern: str = "snow")
     return spark.read.parquet(f"{out}/classes")
 
 
-def trend_frames(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
-    return trends.trend_frames(phrase_fact(spark, base_dir), k)
+def trend_frames(spark: SparkSession, base_dir: str, k: int = 100, stored: str | None = None) -> DataFrame:
+    return trends.trend_frames(phrase_fact(spark, base_dir, stored), k)
 
 
-def spatial_divergence(spark: SparkSession, base_dir: str, min_count: int = 20) -> DataFrame:
-    return trends.spatial_divergence(phrase_fact(spark, base_dir), min_count)
+def spatial_divergence(spark: SparkSession, base_dir: str, min_count: int = 20, stored: str | None = None) -> DataFrame:
+    return trends.spatial_divergence(phrase_fact(spark, base_dir, stored), min_count)
 
 
-def county_top_phrases(spark: SparkSession, base_dir: str, k: int = 10, min_count: int = 20) -> DataFrame:
-    return trends.county_top_phrases(phrase_fact(spark, base_dir), k, min_count)
+def county_top_phrases(spark: SparkSession, base_dir: str, k: int = 10, min_count: int = 20, stored: str | None = None) -> DataFrame:
+    return trends.county_top_phrases(phrase_fact(spark, base_dir, stored), k, min_count)
 
 
-def county_phrase_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trends.county_phrase_share(PhraseRun(spark, base_dir).counts())
+def county_phrase_share(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return trends.county_phrase_share(_counts(spark, base_dir, stored))
 
 
 def phrase_indicator_correlation(spark: SparkSession, base_dir: str, period: str = "2026-02-01",
-                                 min_count: int = 20) -> DataFrame:
+                                 min_count: int = 20, stored: str | None = None) -> DataFrame:
     indicators = Tables(spark, base_dir).county_indicators
-    return trends.phrase_indicator_correlation(phrase_fact(spark, base_dir), indicators, period, min_count)
+    return trends.phrase_indicator_correlation(phrase_fact(spark, base_dir, stored), indicators, period, min_count)
 
 
 def nowcast_indicator(spark: SparkSession, base_dir: str, k: int = 5, train_period: str = "2026-01-01",
-                      score_period: str = "2026-02-01") -> DataFrame:
+                      score_period: str = "2026-02-01", stored: str | None = None) -> DataFrame:
     """Predictions per county; the chosen phrases, a and b are written beside them."""
     indicators = Tables(spark, base_dir).county_indicators
-    preds, model = trends.nowcast_indicator(phrase_fact(spark, base_dir), indicators, k, train_period, score_period)
+    preds, model = trends.nowcast_indicator(phrase_fact(spark, base_dir, stored), indicators, k, train_period, score_period)
     out = run_dir(spark, "nowcast_indicator")
     model.write.mode("overwrite").parquet(f"{out}/model")
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 
-def phrase_burst_hours(spark: SparkSession, base_dir: str, factor: float = 3.0, min_count: int = 1) -> DataFrame:
+def phrase_burst_hours(spark: SparkSession, base_dir: str, factor: float = 3.0, min_count: int = 1, stored: str | None = None) -> DataFrame:
     """Hours where a phrase's county count jumps above its trailing daily mean."""
-    return trends.phrase_burst_hours(PhraseRun(spark, base_dir).counts(), factor, min_count)
+    return trends.phrase_burst_hours(_counts(spark, base_dir, stored), factor, min_count)
+
+
+def phrase_rank_changes(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    """Rising and falling phrases: daily ranks and their change since the day before."""
+    return trends.phrase_rank_changes(_counts(spark, base_dir, stored))
+
+
+def phrase_clustering(spark: SparkSession, base_dir: str, min_count: int = 20, stored: str | None = None) -> DataFrame:
+    """Whether the counties that favour a phrase adjoin each other."""
+    return trends.phrase_clustering(phrase_fact(spark, base_dir, stored), Tables(spark, base_dir).map_regions, min_count)
 
 
 # --- reference SQL ---------------------------------------------------------------
@@ -305,3 +324,27 @@ b AS (SELECT phrase, fips, date, hour, count,
       FROM h)
 SELECT * FROM b WHERE count > 3.0 * baseline
 """
+
+PHRASE_RANK_CHANGES_SQL = PHRASE_CTES + """
+, d AS (SELECT phrase, date, CAST(sum(count) AS BIGINT) AS count FROM fact GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY date ORDER BY count DESC) AS INTEGER) AS rank FROM d)
+SELECT r.*, b.rank AS previous_rank, b.rank - r.rank AS rank_change
+FROM r LEFT JOIN r b ON b.phrase = r.phrase AND b.date = r.date - 1
+"""
+# Dense form: every kept phrase against every county, zeros filled.
+PHRASE_CLUSTERING_SQL = PHRASE_CTES + """
+, f AS (SELECT m.* FROM map_regions m JOIN cf ON m.fips = cf.fips),
+nb AS (SELECT a.fips AS f, b.fips AS g FROM f a JOIN f b ON a.fips <> b.fips AND a.min_lon <= b.max_lon
+       AND b.min_lon <= a.max_lon AND a.min_lat <= b.max_lat AND b.min_lat <= a.max_lat),
+x AS (SELECT cp.phrase, f.fips, coalesce(s.share, 0.0) AS x FROM cp CROSS JOIN f
+      LEFT JOIN share s ON s.phrase = cp.phrase AND s.fips = f.fips WHERE cp.c_p >= 20),
+v AS (SELECT phrase, avg(x) AS m, min(x) = max(x) AS same FROM x GROUP BY phrase),
+d AS (SELECT x.phrase, x.fips, x.x - v.m AS d FROM x JOIN v ON x.phrase = v.phrase),
+s AS (SELECT a.phrase, sum(a.d * b.d) AS s FROM nb JOIN d a ON a.fips = nb.f JOIN d b ON b.fips = nb.g AND b.phrase = a.phrase
+      GROUP BY a.phrase),
+q AS (SELECT phrase, sum(d * d) AS v FROM d GROUP BY phrase)
+SELECT cp.phrase, cp.c_p AS total,
+       CASE WHEN NOT v.same THEN (SELECT count(*) FROM f) / (SELECT CAST(count(*) AS DOUBLE) FROM nb) * s.s / q.v END AS moran_i
+FROM cp LEFT JOIN v ON v.phrase = cp.phrase LEFT JOIN s ON s.phrase = cp.phrase LEFT JOIN q ON q.phrase = cp.phrase
+WHERE cp.c_p >= 20
+"""

@@ -44,6 +44,7 @@ CASES = [
     (L.review_batch_export, L.REVIEW_BATCH_EXPORT_SQL),
     (L.county_user_counts, L.COUNTY_USER_COUNTS_SQL),
     (L.place_user_counts, L.PLACE_USER_COUNTS_SQL),
+    (L.crowd_worker_quality, L.CROWD_WORKER_QUALITY_SQL),
 ]
 
 

@@ -27,6 +27,8 @@ CASES = [
     (P.county_phrase_share, P.COUNTY_PHRASE_SHARE_SQL),
     (P.phrase_indicator_correlation, P.PHRASE_INDICATOR_CORRELATION_SQL),
     (P.phrase_burst_hours, P.PHRASE_BURST_HOURS_SQL),
+    (P.phrase_rank_changes, P.PHRASE_RANK_CHANGES_SQL),
+    (P.phrase_clustering, P.PHRASE_CLUSTERING_SQL),
 ]
 
 
