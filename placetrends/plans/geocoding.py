@@ -122,7 +122,7 @@ def per_capita_map_classes(spark: SparkSession, base_dir: str, per: int = 1000)
 
 
 def county_keyword_rates(spark: SparkSession, base_dir: str, keywords=TEMPERATURE_KEYWORDS) -> DataFrame:
-    return geo.county_keyword_rates(geocoded(spark, base_dir), keywords)
+    return geo.county_keyword_rates(materialize(geocoded(spark, base_dir).select("fips", "user_id", "tweet_text"), "county_posts"), keywords)
 
 
 def multi_county_users(spark: SparkSession, base_dir: str) -> DataFrame:
