@@ -122,6 +122,48 @@ def test_likelihood_by_word_matches_counts_and_bytes_sum_to_one(spark):
     assert sum(r.score for r in learned) > sum(-math.log10(257) * len(texts[r.doc_id].encode()) for r in learned) / 2
 
 
+def byte_score(learned: Counter[str], text: str) -> float:
+    """The score by partial matching of bytes, with dictionaries of all contexts."""
+    symbols = lambda t: [-1] * 5 + list(t.encode()) + [-2]
+    after: defaultdict[tuple, Counter] = defaultdict(Counter)
+    for t, times in learned.items():
+        data = symbols(t)
+        for at in range(5, len(data)):
+            for size in range(6):
+                after[tuple(data[at - size : at])][data[at]] += times
+
+    def seen(context, byte):
+        return (after[context][byte] - 0.5) / after[context].total()
+
+    def p(context, byte):
+        known = after.get(context, {})
+        if byte in known:
+            return seen(context, byte)
+        if not known:
+            return p(context[1:], byte)
+        escape = 0.5 * len(known) / known.total()
+        return escape / (1 - sum(seen(context[1:], b) for b in known)) * p(context[1:], byte) if context else escape / (257 - len(known))
+
+    data = symbols(text)
+    return sum(math.log10(p(tuple(data[at - 5 : at]), data[at])) for at in range(5, len(data)))
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    draw = random.Random(5)
+    common = " ".join(draw.choices(WORDS["en"].split(), k=4_000))
+    rare = ["".join(draw.choices("abcdefgh é", k=200)) for _ in range(20)]
+    texts = [common] * 100 + rare + [rare[0][:100] + rare[1][50:], "zebra & ibex", ""]
+    docs, held_out = frame(spark, texts), F.col("doc_id") >= 120
+    learned = Counter(texts[:120])
+    want = {i: byte_score(learned, texts[i]) for i in (0, 100, 119, 120, 121, 122)}
+    for joined in (False, True):
+        if joined:
+            monkeypatch.setattr(text_likelihood, "SENT_RUNS", 2**-8)
+        found = {r.doc_id: r.score for r in text_likelihood.score_texts(docs, held_out).collect()}
+        assert len(found) == len(texts)
+        assert {i: found[i] for i in want} == pytest.approx(want, rel=1e-6)
+
+
 def test_empty_tables(spark, vocabularies):
     empty = frame(spark, [])
     assert token_counts.count_tokens(empty, (vocabularies / "piece_bpe_32k.model").read_bytes()).collect() == []
