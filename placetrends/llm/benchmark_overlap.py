@@ -89,11 +89,13 @@ class Benchmark:
         self.ids = [ids[k] for k in distinct.values()]
         self.words = [words[k] for k in distinct.values()]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
-        seeds = [np.unique(shingle_hashes(w, least_run)) for w in self.words]
-        every = np.concatenate(seeds) if seeds else np.empty(0, np.uint64)
-        owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[np.argsort(every, kind="stable")]
+        seeds = [np.unique(shingle_hashes(w, least_run), return_counts=True) for w in self.words]
+        every = np.concatenate([s for s, _ in seeds]) if seeds else np.empty(0, np.uint64)
+        order = np.argsort(every, kind="stable")
+        self.owners = np.repeat(np.arange(len(seeds)), [len(s) for s, _ in seeds])[order]
+        self.times = np.concatenate([n for _, n in seeds])[order] if seeds else np.empty(0, np.int64)
         keys, counts = np.unique(every, return_counts=True)
-        self.owners, self.firsts, self.counts = owners, np.cumsum(counts) - counts, counts
+        self.firsts, self.counts = np.cumsum(counts) - counts, counts
         self.lookup = Lookup(keys)
 
     def find(self, text: bytes | None) -> list[tuple[int, float, int]]:
@@ -105,11 +107,14 @@ class Benchmark:
         places = np.flatnonzero(seeds >= 0)
         if not len(places):
             return []
-        # A marked run has at least a seed for every least_run of its words.
+        # A marked run has at least a seed for every least_run of its words; a seed
+        # counts as often as it stands in the item, as each place can be marked.
         shared = np.unique(seeds[places])
         n = self.counts[shared]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        items, hits = np.unique(self.owners[np.repeat(self.firsts[shared], n) + within], return_counts=True)
+        at = np.repeat(self.firsts[shared], n) + within
+        items, of_item = np.unique(self.owners[at], return_inverse=True)
+        hits = np.bincount(of_item, self.times[at])
         likely = items[hits * self.least_run >= self.least_covered * self.sizes[items]]
         if not len(likely):
             return []
