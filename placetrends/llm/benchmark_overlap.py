@@ -80,14 +80,18 @@ def tiles(item: np.ndarray, text: np.ndarray, least: int = LEAST_RUN) -> list[tu
 
 
 class Benchmark:
-    """The words of test items, with an index from runs of words to items."""
+    """The distinct wordings of test items, with the ids of each, and an index from
+    runs of words to wordings."""
 
     def __init__(self, ids: list, texts: list[str | None], least_run: int, least_covered: float):
         self.least_run, self.least_covered = least_run, least_covered
         words = [word_hashes((t or "").encode(), NOT_ALPHANUMERIC) for t in texts]
-        distinct = {w.tobytes(): k for k, w in reversed(list(enumerate(words))) if len(w) >= least_run}
-        self.ids = [ids[k] for k in distinct.values()]
-        self.words = [words[k] for k in distinct.values()]
+        same: dict[bytes, list[int]] = {}
+        for k, w in enumerate(words):
+            if len(w) >= least_run:
+                same.setdefault(w.tobytes(), []).append(k)
+        self.ids = [[ids[k] for k in places] for places in same.values()]
+        self.words = [words[places[0]] for places in same.values()]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         seeds = [np.unique(shingle_hashes(w, least_run), return_counts=True) for w in self.words]
         every = np.concatenate([s for s, _ in seeds]) if seeds else np.empty(0, np.uint64)
@@ -99,7 +103,7 @@ class Benchmark:
         self.lookup = Lookup(keys)
 
     def find(self, text: bytes | None) -> list[tuple[int, float, int]]:
-        """(item, covered share, runs) of each item that ``text`` contains."""
+        """(wording, covered share, runs) of each wording that ``text`` contains."""
         words = word_hashes(text, NOT_ALPHANUMERIC)
         if len(words) < self.least_run or not self.words:
             return []
@@ -159,28 +163,31 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, least_run: int = LE
     ``benchmark``. Words are runs of digits, letters and non-ASCII characters,
     A-Z in lower case. Returns ``doc_id``, ``item_id``, ``covered`` (share of the
     item's words found in runs of ``least_run`` or more, at least
-    ``least_covered``) and ``n_runs``. Of items with the same words in one block
-    the smallest id stands for all. Null and empty texts contain nothing, and
-    items of fewer than ``least_run`` words say too little to be found. Repeated
-    documents give repeated rows; an empty table on either side gives none.
+    ``least_covered``) and ``n_runs``. Items with the same words are all named.
+    Null and empty texts contain nothing, and items of fewer than ``least_run``
+    words say too little to be found. Repeated documents give repeated rows; an
+    empty table on either side gives none.
     """
     docs = docs.select("doc_id", "text")
     id_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
 
     def pairs(part: Benchmark, batch: pa.RecordBatch) -> pa.RecordBatch:
         found = _found(part, batch)
-        rows = [(part.ids[item], covered, n) for of_text in found for item, covered, n in of_text]
+        rows = [row for of_text in found for row in of_text]
         at = np.repeat(np.arange(len(found)), [len(f) for f in found])
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array([r[0] for r in rows], items),
+            [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array([r[0] for r in rows], pa.int64()),
              pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], pa.int64())],
-            ["doc_id", "item_id", "covered", "n_runs"])
+            ["doc_id", "wording", "covered", "n_runs"])
 
     items = pa.string() if item_type == "string" else pa.int32() if item_type == "int" else pa.int64()
-    schema = f"doc_id {id_type}, item_id {item_type}, covered double, n_runs long"
+    schema = f"doc_id {id_type}, wording long, covered double, n_runs long"
     out = None
     for part in _blocks(benchmark, least_run, least_covered):
-        found = _map_texts(docs, part, schema, pairs)
+        wordings = np.repeat(np.arange(len(part.ids)), [len(ids) for ids in part.ids])
+        named = docs.sparkSession.createDataFrame(
+            pa.table({"wording": pa.array(wordings, pa.int64()), "item_id": pa.array([i for ids in part.ids for i in ids], items)}))
+        found = _map_texts(docs, part, schema, pairs).join(F.broadcast(named), "wording").select("doc_id", "item_id", "covered", "n_runs")
         out = found if out is None else out.unionByName(found)
     return out
 
