@@ -131,9 +131,9 @@ class Matcher:
                 yield found
             state = self.states[state].link
 
-    def find(self, text: bytes) -> tuple[int, list[tuple[int, str]], dict[str, tuple[float, int, int]]]:
-        """The number of words; (first word, label) of each phrase; and for each
-        template label the largest covered share with its first and last word."""
+    def find(self, text: bytes) -> tuple[int, list[tuple[int, str]], list[tuple[str, float, int, int]]]:
+        """The number of words; (first word, label) of each phrase; and (label,
+        covered share, first word, last word) of each template span."""
         words = word_hashes(text, NOT_ALPHANUMERIC)
         codes = self.lookup.find(words)
         known = np.flatnonzero(codes >= 0)
@@ -165,10 +165,21 @@ class Matcher:
             matches.append((before, length, state))
         return len(words), phrases, self._chain(matches)
 
-    def _chain(self, matches: list[tuple[int, int, int]]) -> dict[str, tuple[float, int, int]]:
-        """Joins matches that follow each other in the text and in one template."""
-        best: dict[str, tuple[float, int, int]] = {}
+    def _chain(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, float, int, int]]:
+        """Joins matches that follow each other in the text and in one template. Of
+        each label all spans that cover enough count, or else the largest."""
+        spans: list[tuple[str, float, int, int]] = []
+        partial: dict[str, tuple[float, int, int]] = {}
         open_: dict[int, tuple[int, int, int, int]] = {}  # by template: covered, its last word, text's first and last word
+
+        def close(template: int) -> None:
+            covered, _, first, last = open_[template]
+            name, found = self.names[template], (covered / self.sizes[template], first, last)
+            if found[0] >= LEAST_COVERED:
+                spans.append((name, *found))
+            else:
+                partial[name] = max(found, partial.get(name, found))
+
         for last, length, state in matches:
             template, end = self.states[state].at
             if template < self.n_phrases:
@@ -176,13 +187,16 @@ class Matcher:
             first, start = last - length + 1, end - length + 1
             covered, template_end, text_start, text_end = open_.get(template, (0, -1, first, first - 1))
             if start < 0 or template_end >= end or first - text_end - 1 > LARGEST_GAP:
+                if template in open_:
+                    close(template)
                 covered, template_end, text_start = 0, -1, first
             covered += min(length, end - template_end)
             open_[template] = (covered, end, text_start, last)
-            found = (covered / self.sizes[template], text_start, last)
-            if found > best.get(self.names[template], (0.0, 0, 0)):
-                best[self.names[template]] = found
-        return best
+        for template in open_:
+            close(template)
+        whole = {name for name, *_ in spans}
+        spans.extend((name, *found) for name, found in partial.items() if name not in whole)
+        return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -195,8 +209,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (first word and label of every
     place where a phrase stands) and ``spans`` (label, covered share of the
-    template, first and last word in the text). Null and empty texts have no
-    words; repeated rows give repeated rows.
+    template, first and last word in the text): every span of at least
+    ``LEAST_COVERED``, and the largest of each label that has none. Null and empty
+    texts have no words; repeated rows give repeated rows.
     """
     matcher = docs.sparkSession.sparkContext.broadcast(Matcher(phrases, templates))
     span = pa.struct([("label", pa.string()), ("covered", pa.float64()), ("first", pa.int64()), ("last", pa.int64())])
@@ -209,7 +224,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
                 batch.column("doc_id"),
                 pa.array([n for n, _, _ in found], pa.int64()),
                 pa.array([[{"first": a, "label": label} for a, label in p] for _, p, _ in found], pa.list_(place)),
-                pa.array([[{"label": k, "covered": c, "first": a, "last": z} for k, (c, a, z) in sorted(s.items())] for _, _, s in found], pa.list_(span)),
+                pa.array([[{"label": k, "covered": c, "first": a, "last": z} for k, c, a, z in s] for _, _, s in found], pa.list_(span)),
             ], ["doc_id", "n_words", "phrases", "spans"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
