@@ -27,12 +27,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     of whole turns.
 
     A turn's tokens are estimated as a quarter of its UTF-8 bytes, plus 4. Prefix
-    sums of these cut a conversation into spans: a window's new turns are those
-    that start within the same ``budget - history`` tokens. Before them come the
-    conversation's system turn, if it opens with one, and up to ``history``
-    tokens of the turns that precede the span. Only new assistant turns are
-    targets, so each is learned once. A turn longer than the budget keeps a
-    window to itself and its history.
+    sums of these cut a conversation every ``budget - history`` tokens. The turns
+    between two cuts are a window's new turns; one that a cut goes through has a
+    window to itself. Before the new turns come the conversation's system turn, if it
+    opens with one, and the last turns of the window before, up to ``history``
+    tokens; each only as far as the budget allows. So a window exceeds the budget
+    only if a single turn does, which then stands alone. Only new assistant turns
+    are targets, so each is learned once.
 
     Returns ``conv_id``, ``window``, ``formatted``, ``n_context`` (how many turns
     at the start are repeated) and ``targets``: (start, end) of the loss mask in
@@ -52,7 +53,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
         .withColumn("tokens", F.ceil(F.octet_length("text") / 4) + 4)
         .withColumn("before", F.sum("tokens").over(conversation.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("before", F.coalesce("before", F.lit(0)))
-        .withColumn("window", F.floor(F.col("before") / span))
+        .withColumn("window", 2 * F.floor(F.col("before") / span) + (F.floor((F.col("before") + F.col("tokens") - 1) / span) > F.floor(F.col("before") / span)).cast("long"))
         .withColumn("is_system", (F.col("position") == 1) & (F.col("role") == "system"))
         .withColumn("last_window", F.max("window").over(Window.partitionBy("conv_id")))
     )
@@ -62,15 +63,24 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     again = F.array(F.struct(F.col("next.window").alias("window"), F.lit(True).alias("repeated")))
     recent = F.col("before") >= F.col("next.before") - history
     placed = numbered.select(
-        "conv_id", "position", "role", "text",
+        "conv_id", "position", "role", "text", "tokens", "before", "is_system",
         F.explode(F.when(F.col("is_system") & F.isnotnull("next"), F.concat(own, F.transform(
             F.sequence(F.col("window") + 1, F.col("last_window")),
             lambda w: F.struct(w.alias("window"), F.lit(True).alias("repeated")))))
             .when(recent, F.concat(own, again)).otherwise(own)).alias("at"),
-    ).select("conv_id", "position", "role", "at.window", "at.repeated",
+    ).select("conv_id", "position", "role", "tokens", "before", "is_system", "at.window", "at.repeated",
              F.concat(F.lit(MARK), escape(F.col("role")), F.lit(MARK_END)).alias("head"), escape(F.col("text")).alias("body"))
-    parts = F.array_sort(F.collect_list(F.struct("position", "repeated", "role", "head", "body")))
-    windows = placed.groupBy("conv_id", "window").agg(parts.alias("parts")).where(F.exists("parts", lambda p: ~p["repeated"]))
+    parts = F.array_sort(F.collect_list(F.struct("position", "repeated", "role", "head", "body", "tokens", "before", "is_system")))
+    total = lambda parts: F.aggregate(parts, F.lit(0).cast("long"), lambda sum, p: sum + p["tokens"])
+    new = F.filter("parts", lambda p: ~p["repeated"])
+    windows = (
+        placed.groupBy("conv_id", "window").agg(parts.alias("parts")).where(F.size(new) > 0)
+        .withColumn("room", budget - total(new))
+        .withColumn("system", total(F.filter("parts", lambda p: p["repeated"] & p["is_system"] & (p["tokens"] <= F.col("room")))))
+        .withColumn("from", new[0]["before"] - F.least(F.lit(history), F.col("room") - F.col("system")))
+        .withColumn("parts", F.filter("parts", lambda p: ~p["repeated"] | F.when(
+            p["is_system"], p["tokens"] <= F.col("room")).otherwise(p["before"] >= F.col("from"))))
+    )
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def mask(state: Column, part: Column) -> Column:

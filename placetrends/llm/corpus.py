@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,14 @@ def read(spark: SparkSession, base_dir: str, table: str, *columns: str) -> DataF
     return df.select(*columns) if columns else df
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a task holds few results
+    at a time."""
+    for batch in batches:
+        for at in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(at, rows)
+
+
 def attach(df: DataFrame, facts: DataFrame, keys: list[str], how: str = "left",
            max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``facts``, a written table with at most one row per key, to ``df``.

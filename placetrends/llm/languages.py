@@ -15,7 +15,6 @@ from placetrends.llm.words import NOT_ALPHANUMERIC
 
 #: Texts to learn from per language; more change the frequencies of n-grams little.
 TEXTS_PER_LANGUAGE = 2000
-SHARES = 256
 GRAM, BUCKETS_LOG2 = 4, 16
 ROUNDS, SETTLED = 25, 1e-3
 #: What a further language must add to the log likelihood, times log(n-grams).
@@ -46,10 +45,12 @@ def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[
     n-gram its probability in each of them. Learns from up to ``per_language``
     texts of each, chosen by a hash of their ids."""
     labelled = labelled.where("lang is not null and text is not null and doc_id is not null")
-    chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
-    for keys in (["lang", F.pmod("order", F.lit(SHARES))], ["lang"]):  # first within shares, as one language may have most texts
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("order", "doc_id"))
-        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    # Spark ranks up to a thousand rows within each task, before it shuffles them.
+    shares = -(-per_language // 1000)
+    order = F.xxhash64("doc_id")
+    rank = F.row_number().over(Window.partitionBy("lang", "share").orderBy("order", "doc_id"))
+    chosen = labelled.select("doc_id", "lang", order.alias("order"), F.pmod(order, F.lit(shares)).alias("share")).withColumn(
+        "rank", rank).where(F.col("rank") <= -(-per_language // shares))
     size = 1 << BUCKETS_LOG2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

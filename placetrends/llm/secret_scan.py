@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -25,31 +26,48 @@ RANDOM_CLASSES = {
     "random_text": (r"[A-Za-z0-9+/_=-]{24,}", 3.9),
 }
 WINDOW = 24
+#: Matches placed at once.
+RUN = 128
 
 #: Candidates that are long and mixed but harmless: words joined by dashes,
 #: underlines or slashes, all-letter words, repeats of one character, UUIDs.
 ALLOWED = (
     r"^[A-Za-z]+$",
-    r"^([A-Za-z]+|[0-9]{1,8})([-_/=+]+([A-Za-z]+|[0-9]{1,8}))*[-_/=+]*$",
+    r"^(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{9}))[A-Za-z0-9]",
     r"^(.)\1*$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, match), in
-    code points from 0. Pieces between matches give the distances."""
+    code points from 0. Pieces between matches give the distances.
+
+    Adding to an array copies it, so matches are placed in runs of RUN, and runs
+    after each other."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)),
+                       lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("length"), m.alias("match")))
+    runs = _bound(pairs, lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / RUN).cast("int")), lambda k: F.slice(p, k * RUN + 1, F.lit(RUN))))
+    size = lambda run: F.aggregate(run, F.lit(0), lambda total, pair: total + pair["gap"] + pair["length"])
+    ends = lambda runs: F.aggregate(runs, F.array(F.lit(0)), lambda done, run: F.concat(done, F.array(F.element_at(done, -1) + size(run))))
 
     def step(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["match"])).alias("end"), pair["match"].alias("match"))))
+        start = done["at"] + pair["gap"]
+        end = start + pair["length"]
+        new = F.array(F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match")))
+        return F.struct(end.alias("at"), F.concat(done["found"], new).alias("found"))
 
-    pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)),
-                       lambda m, gap: F.struct(gap.alias("gap"), m.alias("match")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, none, step)).otherwise(none)
+    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    placed = _bound(runs, lambda r: F.flatten(F.zip_with(r, F.slice(ends(r), 1, F.size(r)), lambda run, at: F.aggregate(
+        run, F.struct(at.alias("at"), none.alias("found")), step, lambda done: done["found"]))))
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
 def window_entropy(text: Column, size: int = WINDOW) -> Column:
@@ -61,21 +79,24 @@ def window_entropy(text: Column, size: int = WINDOW) -> Column:
     one that leaves and the one that enters, so the sum is updated, not redone.
     """
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(size + 2)])
-    term = lambda count: F.element_at(weight, (count + 1).cast("int"))
-    count = lambda chars, c: F.length(chars) - F.length(F.replace(chars, c, F.lit("")))
-    first = F.substring(text, 1, size)
-    start_sum = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + term(count(first, c)))
-
-    def move(state: Column, at: Column) -> Column:
-        kept = F.substr(text, at, F.lit(size - 1))
-        out, new = F.substr(text, at - 1, F.lit(1)), F.substr(text, at + size - 1, F.lit(1))
-        left, entered = count(kept, out), count(kept, new)
-        total = state["sum"] - term(left + 1) + term(left) - term(entered) + term(entered + 1)
-        return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
-
-    steps = F.when(F.length(text) > size, F.sequence(F.lit(2), F.length(text) - size + 1)).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(start_sum.alias("sum"), start_sum.alias("least")), move, lambda s: s["least"])
-    return F.lit(math.log2(size)) - least / size
+    term = lambda count: F.element_at(weight, count + 1)
+    count = lambda chars, c: F.size(F.filter(chars, lambda one: one == c))
+
+    def highest(chars: Column) -> Column:
+        first = F.slice(chars, 1, size)
+        start_sum = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, c: s + term(count(first, c)))
+
+        def move(state: Column, at: Column) -> Column:
+            kept = F.slice(chars, at, F.lit(size - 1))
+            left, entered = count(kept, F.element_at(chars, at - 1)), count(kept, F.element_at(chars, at + size - 1))
+            total = state["sum"] - term(left + 1) + term(left) - term(entered) + term(entered + 1)
+            return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
+
+        steps = F.when(F.size(chars) > size, F.sequence(F.lit(2), F.size(chars) - size + 1)).otherwise(F.array().cast("array<int>"))
+        least = F.aggregate(steps, F.struct(start_sum.alias("sum"), start_sum.alias("least")), move, lambda s: s["least"])
+        return F.lit(math.log2(size)) - least / size
+
+    return _bound(F.split(text, ""), highest)
 
 
 def _spans(found: Column, kind: str, order: int) -> Column:

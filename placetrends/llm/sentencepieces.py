@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetrends.llm.corpus import read
+from placetrends.llm.corpus import read, small_batches
 from placetrends.llm.token_counts import BLANK, pre_tokens
 
 #: Characters of words, and pairs of tokens, that a worker remembers.
@@ -195,7 +195,7 @@ def encode(docs: DataFrame, model: bytes, end_id: int | None = None) -> DataFram
     end = b"" if end_id is None else array("i", [end_id]).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shared.value.encode(text.as_py()) + end for text in batch.column("text")]
             offsets = array("i", [0])
             for ids in found:
@@ -219,7 +219,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array([decoder.decode(ids.as_py()) for ids in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from placetrends.llm.corpus import read
+from placetrends.llm.corpus import read, small_batches
 from placetrends.session import materialize
 
 #: Dimensions of the projection and bits of each in the key.
 DIMENSIONS, BITS = 4, 10
 #: Token ids in one range of the sorted documents, which one task cuts.
 RANGE_TOKENS = 2**23
-#: Characters of words that a worker remembers.
-REMEMBERED = 2**22
+#: Characters of words that a worker remembers, twice.
+REMEMBERED = 2**21
 #: These end a word for str.split, but are ordinary characters for tokenizers.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
 
@@ -41,28 +41,33 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.definition = definition
         self.remembered: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
         self.tokenizer: Tokenizer | None = None
 
     def __reduce__(self):
         return WordEncoder, (self.definition,)
 
+    def words(self, words: list[str]) -> list[bytes]:
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.tokenizer.no_truncation()
+            self.tokenizer.no_padding()
+        return [array("I", one.ids).tobytes() for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         text = text or ""
         words = text.split(" ") if NOT_BLANK.search(text) else text.split()
-        new = list(set(words).difference(self.remembered))
+        if self.size > REMEMBERED:  # words that don't come up again are forgotten next time
+            self.older, self.remembered, self.size = self.remembered, {}, 0
+        new = set(words).difference(self.remembered)
         if new:
-            if self.tokenizer is None:
-                os.environ["TOKENIZERS_PARALLELISM"] = "false"
-                self.tokenizer = Tokenizer.from_str(self.definition)
-                self.tokenizer.no_truncation()
-                self.tokenizer.no_padding()
-            if self.size > REMEMBERED:
-                self.remembered, self.size = {}, 0
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.remembered.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, found, strict=True))
+            unknown = list(new.difference(self.older))
+            self.remembered.update(zip(unknown, self.words(unknown), strict=True))
+            for word in new.difference(unknown):
+                self.remembered[word] = self.older.pop(word)
             self.size += sum(map(len, new))
         return b"".join(map(self.remembered.__getitem__, words))
 
@@ -99,7 +104,7 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.value.encode(text.as_py()) + end for text in batch.column("text")]
             vectors = np.array([signs[np.frombuffer(i, "<u4") & 0xFFFF].mean(axis=0) for i in ids], np.float64).reshape(-1, DIMENSIONS)
             yield pa.RecordBatch.from_arrays(
@@ -146,7 +151,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
             columns = list(zip(*pieces, strict=True)) or [()] * 7
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], piece_names)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             done: list[tuple] = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 start, size = 0, len(ids) // 4
@@ -182,17 +187,13 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
         cut, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    return ids.map(zlib.crc32).astype("int64")
-
-
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``pack`` with the lower-casing 49,000-word vocabulary in ``tokenizer_dir``
     (by default the folder that TOKENIZER_DIR names) and end id 2. Each piece has
     the CRC-32 of its ids instead of the ids."""
     definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     return pack(docs, definition, end_id=2).select(
-        "doc_id", "start", "length", F.pandas_udf(ids_crc32, "long")("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

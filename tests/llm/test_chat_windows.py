@@ -41,6 +41,18 @@ def test_later_windows_repeat_the_system_turn_and_recent_history(spark):
     assert all(w.n_context > 1 for w in windows[1:])
 
 
+def test_no_window_exceeds_the_budget_unless_a_turn_does(spark):
+    sizes = [5900] * 3, [100, 4000, 4000, 200, 300, 7000, 20, 20], [6000, 3000, 3000, 9000, 10, 10], [300] * 60
+    chats = {c: [("system" if k == 0 and c else "user", "x" * n) for k, n in enumerate(turns)] for c, turns in enumerate(sizes)}
+    tokens = lambda text: -(-len(text) // 4) + 4
+    for budget, history in [(2048, 512), (2048, 1024), (600, 1)]:
+        windows = chat_windows(frame(spark, chats), budget, history).collect()
+        for window in windows:
+            turns = [tokens(part.split("|>")[1]) for part in window.formatted.split("<|")[1:]]
+            assert sum(turns) <= budget or len(turns) == 1, (window.conv_id, turns)
+        assert sum(w.formatted.count("<|") - w.n_context for w in windows) == sum(map(len, sizes))
+
+
 def test_repeated_and_unnumbered_turns(spark):
     rows = [(1, None, "user", "b"), (1, None, "user", "a"), (1, 0, "user", "c"), (1, 0, "user", "c")]
     found = chat_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
