@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,8 @@ DIMENSIONS, BITS = 4, 10
 RANGE_TOKENS = 2**23
 #: Characters of words that a worker remembers, twice.
 REMEMBERED = 2**21
+#: Words encoded at once.
+WORDS = 256
 #: These end a word for str.split, but are ordinary characters for tokenizers.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
 
@@ -48,13 +51,21 @@ class WordEncoder:
     def __reduce__(self):
         return WordEncoder, (self.definition,)
 
-    def words(self, words: list[str]) -> list[bytes]:
+    def words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word. Many words share a call; their places in its text
+        tell whose the ids are."""
         if self.tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
-        return [array("I", one.ids).tobytes() for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        for at in range(0, len(words), WORDS):
+            some = words[at : at + WORDS]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids = array("I", found.ids).tobytes()
+            starts = [start for start, _ in found.offsets]
+            ends = (4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in some]))).tolist()
+            yield from [ids[start:end] for start, end in pairwise([0, *ends])]
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian 32-bit numbers."""
