@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from placetrends.functions.text import is_integer_text, lower, text_or_null
 from placetrends.functions.tokens import DEFAULT_NGRAM_SIZES, TOKEN_PATTERN, ngrams, tokens
 from placetrends.operators.posts import with_post_time
-from placetrends.session import DEFAULT_BROADCAST_ROWS, fits_broadcast, small_side
+from placetrends.session import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, fits_broadcast, materialize, skew_safe_join
 
 GRAM_COLUMNS = ["ngram", "fips", "geonameid", "date", "hour"]
+FILTER_BITS = 2**26
 PHRASE_COUNT_COLUMNS = ["phrase", "date", "hour", "fips", "count"]
 
 
@@ -83,12 +84,38 @@ def matchable_phrases(dictionary: DataFrame, sizes=DEFAULT_NGRAM_SIZES) -> DataF
     return dictionary.where(short).select(F.col("phrase").alias("ngram")).distinct()
 
 
+def likely_phrases(grams: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The rows of ``grams`` that may be among ``phrases``, by a Bloom filter.
+
+    The filter is a table of 2**20 words of 64 bits at most, so it is broadcast
+    however large the dictionary is. Each phrase sets one bit. All phrases pass; of
+    other grams only the share that meets a set bit, 14% with ten million phrases."""
+    bit = F.pmod(F.xxhash64("ngram"), F.lit(FILTER_BITS))
+    mask = F.expr("shiftleft(1L, cast(_bit % 64 as int))")
+    place = (F.col("_bit") / 64).cast("long")
+    words = phrases.select(bit.alias("_bit")).groupBy(place.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    found = grams.withColumn("_bit", bit).withColumn("_word", place).join(F.broadcast(materialize(words, "phrase_filter")), "_word")
+    return found.where(F.col("_bits").bitwiseAND(mask) != 0).select(*grams.columns)
+
+
 def dictionary_grams(tok: DataFrame, stopwords: DataFrame, dictionary: DataFrame,
-                     sizes=DEFAULT_NGRAM_SIZES, extra: list[str] | None = None) -> DataFrame:
-    """Unigrams and n-grams that are dictionary phrases, each gram row once."""
-    grams = _drop_stopword_unigrams(_gram_rows(tok, True, sizes), stopwords)
-    phrases = small_side(matchable_phrases(dictionary, sizes))
-    return grams.join(phrases, "ngram", "left_semi").select(*GRAM_COLUMNS, *(extra or []))
+                     sizes=DEFAULT_NGRAM_SIZES, extra: list[str] | None = None,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Unigrams and n-grams that are dictionary phrases, each gram row once.
+
+    A dictionary too large to broadcast first drops most other grams by a filter.
+    What is left is written and joined by shuffle, except for phrases with very many
+    mentions, which are few and joined by broadcast. A stream has no such phrases
+    split off."""
+    phrases = matchable_phrases(dictionary, sizes)
+    grams = _drop_stopword_unigrams(_gram_rows(tok, True, sizes), stopwords).select(*GRAM_COLUMNS, *(extra or []))
+    if fits_broadcast(phrases, max_broadcast_rows):
+        return grams.join(F.broadcast(phrases), "ngram", "left_semi")
+    phrases = materialize(phrases, "phrases")
+    likely = likely_phrases(grams, phrases)
+    if tok.isStreaming:
+        return likely.join(phrases, "ngram", "left_semi")
+    return skew_safe_join(materialize(likely, "likely_phrases"), phrases, "ngram", max_broadcast_rows, hot_key_rows)
 
 
 def count_phrases(dict_grams: DataFrame) -> DataFrame:
@@ -104,10 +131,11 @@ def count_phrases(dict_grams: DataFrame) -> DataFrame:
 def count_dictionary_phrases(tok: DataFrame, stopwords: DataFrame, dictionary: DataFrame, sizes=DEFAULT_NGRAM_SIZES,
                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``count_phrases`` of ``dictionary_grams``. A dictionary too large to
-    broadcast meets the counts of all grams instead of every gram, so no common
-    phrase sends all its mentions to one task."""
+    broadcast meets the counts of the grams that pass its filter instead of every
+    gram, so no common phrase sends all its mentions to one task."""
     phrases = matchable_phrases(dictionary, sizes)
     grams = _drop_stopword_unigrams(_gram_rows(tok, True, sizes), stopwords)
     if fits_broadcast(phrases, max_broadcast_rows):
         return count_phrases(grams.join(F.broadcast(phrases), "ngram", "left_semi"))
-    return count_phrases(grams).join(phrases.withColumnRenamed("ngram", "phrase"), "phrase", "left_semi").select(*PHRASE_COUNT_COLUMNS)
+    phrases = materialize(phrases, "phrases")
+    return count_phrases(likely_phrases(grams, phrases)).join(phrases.withColumnRenamed("ngram", "phrase"), "phrase", "left_semi").select(*PHRASE_COUNT_COLUMNS)

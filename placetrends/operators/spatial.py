@@ -1,7 +1,10 @@
 """Spatial joins as equi-joins on grid cells plus exact arithmetic.
 
 Both joins work on distinct coordinates, then join back to the posts, so a
-coordinate repeated by many posts is resolved once.
+coordinate repeated by many posts is resolved once. The resolved coordinates are
+written and broadcast if few enough. Otherwise those with very many posts, such as
+the default position of a phone client, are joined by broadcast and only the rest by
+shuffle (``session.skew_safe_join``), so no task gets all posts of one coordinate.
 """
 
 from __future__ import annotations
@@ -12,11 +15,16 @@ from pyspark.sql import functions as F
 from placetrends.functions.geo import (
     chord_cell_size, haversine_km, point_in_ring, unit_vector_cells,
 )
+from placetrends.session import materialize, skew_safe_join
 
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
-def nearest_place(points: DataFrame, gaz: DataFrame, max_km: float = 25.0) -> DataFrame:
+def _with_resolved(points: DataFrame, resolved: DataFrame, limits: dict[str, int]) -> DataFrame:
+    return skew_safe_join(points, materialize(resolved, "resolved_coordinates"), ["latitude", "longitude"], **limits)
+
+
+def nearest_place(points: DataFrame, gaz: DataFrame, max_km: float = 25.0, **limits: int) -> DataFrame:
     """For each row with ``latitude``/``longitude``, the gazetteer place at the
     smallest great-circle distance within ``max_km`` (ties to the lowest id),
     with its ``geonameid``, ``fips`` and ``distance_km``; rows with no place in
@@ -24,7 +32,8 @@ def nearest_place(points: DataFrame, gaz: DataFrame, max_km: float = 25.0) -> Da
 
     Points and places are bucketed into cubes on the unit sphere whose edge is
     the chord of ``max_km``; a point meets only the places of its own and the 26
-    adjacent cubes, which contain every place within range.
+    adjacent cubes, which contain every place within range. ``limits`` are those of
+    ``session.skew_safe_join``.
     """
     cell = chord_cell_size(max_km)
     coords = points.select("latitude", "longitude").distinct()
@@ -47,17 +56,17 @@ def nearest_place(points: DataFrame, gaz: DataFrame, max_km: float = 25.0) -> Da
     best = cand.groupBy("latitude", "longitude").agg(
         F.min(F.struct("distance_km", "geonameid", "fips")).alias("_b")
     ).select("latitude", "longitude", "_b.geonameid", "_b.fips", "_b.distance_km")
-    return points.join(best, ["latitude", "longitude"])
+    return _with_resolved(points, best, limits)
 
 
-def assign_regions(points: DataFrame, regions: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+def assign_regions(points: DataFrame, regions: DataFrame, cell_deg: float = 1.0, **limits: int) -> DataFrame:
     """For each row with ``latitude``/``longitude``, the region whose polygon
     (``ring_lon``, ``ring_lat``, planar degrees) contains the point or has it on
     its boundary; the lowest ``fips`` wins; points in no region drop out.
 
     Regions are listed under every grid cell their bounding box touches; a
     point meets only the regions of its cell, then the bounding box and an
-    even-odd ray test decide.
+    even-odd ray test decide. ``limits`` are those of ``session.skew_safe_join``.
     """
     g = float(cell_deg)
     cells = regions.select(
@@ -74,4 +83,4 @@ def assign_regions(points: DataFrame, regions: DataFrame, cell_deg: float = 1.0)
         & point_in_ring("longitude", "latitude", "ring_lon", "ring_lat")
     )
     best = cand.groupBy("latitude", "longitude").agg(F.min("fips").alias("fips"))
-    return points.join(best, ["latitude", "longitude"])
+    return _with_resolved(points, best, limits)

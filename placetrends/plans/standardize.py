@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 from placetrends.operators import crowd, gazetteer, locations, matching
 from placetrends.operators.posts import US_TIME_ZONES, located_posts, with_post_time
 from placetrends.session import materialize, run_dir
+from placetrends.sources.delimited import TextTables
 from placetrends.sources.files import write_review_csv, write_tsv
 from placetrends.sources.tables import Tables
 
 
 class Standardization:
     """Every relation of one standardisation run, built lazily from the tables
-    in ``base_dir``. ``posts`` replaces the stored post table, ``dates`` keeps
-    only posts of those UTC dates."""
+    in the folder ``tables`` or from tables that were read already. ``posts``
+    replaces the stored post table, ``dates`` keeps only posts of those UTC dates."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, posts: DataFrame | None = None,
+    def __init__(self, spark: SparkSession, tables: str | Tables | TextTables, posts: DataFrame | None = None,
                  zones=US_TIME_ZONES, country: str = "US", dates=None,
                  checkpoint: bool = False):
         self.spark = spark
-        self.tables = Tables(spark, base_dir)
+        self.tables = Tables(spark, tables) if isinstance(tables, str) else tables
         self.zones = tuple(zones)
         self.country = country
         self._posts = posts
@@ -152,7 +153,7 @@ class Standardization:
         return matching.county_user_counts(self.mapping)
 
 
-def run_standardization(spark: SparkSession, tables_dir: str, out_dir: str,
+def run_standardization(spark: SparkSession, tables: str | Tables | TextTables, out_dir: str,
                         posts_path: str | None = None, dates=None, k: int = 8000,
                         markers=matching.PHONE_MARKERS) -> dict[str, str]:
     """Run the whole job and publish its outputs under ``out_dir``:
@@ -161,11 +162,12 @@ def run_standardization(spark: SparkSession, tables_dir: str, out_dir: str,
     * ``county_counts`` - fips and user count, TSV, sorted by user count descending
     * ``review_batch``  - the next ``k`` unresolved locations, one quoted CSV file
 
-    ``posts_path`` names a Parquet post table other than the one in
-    ``tables_dir``; ``dates`` keeps only posts of those UTC dates.
+    ``tables`` is a folder of Parquet tables, or ``TextTables`` with the path of
+    each delimited text file. ``posts_path`` names another Parquet post table;
+    ``dates`` keeps only posts of those UTC dates.
     """
     posts = spark.read.parquet(posts_path) if posts_path else None
-    run = Standardization(spark, tables_dir, posts=posts, dates=dates, checkpoint=True)
+    run = Standardization(spark, tables, posts=posts, dates=dates, checkpoint=True)
     out = {
         "mapping": f"{out_dir}/mapping",
         "county_counts": f"{out_dir}/county_counts",
@@ -182,3 +184,12 @@ def standardize_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     the published mapping."""
     out = run_standardization(spark, base_dir, run_dir(spark, "standardize_locations"))
     return spark.read.parquet(out["mapping"])
+
+
+def standardize_text_files(spark: SparkSession, out_dir: str, *, posts: str, places: str, states: str, countries: str,
+                           votes: str, overrides: str, county_fixes: str) -> DataFrame:
+    """Runs the standardisation job on delimited text files (``sources.delimited``)
+    and returns the mapping that it publishes under ``out_dir``."""
+    tables = TextTables(spark, posts=posts, places=places, states=states, countries=countries, votes=votes,
+                        overrides=overrides, county_fixes=county_fixes)
+    return spark.read.parquet(run_standardization(spark, tables, out_dir)["mapping"])

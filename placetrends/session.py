@@ -83,7 +83,7 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def skew_safe_join(big: DataFrame, small: DataFrame, key: str,
+def skew_safe_join(big: DataFrame, small: DataFrame, key: str | list[str],
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Inner equi-join on ``key`` of a large input with a smaller table.
@@ -97,7 +97,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str,
     if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), key)
     hot = materialize(
-        big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_key_rows).select(key),
+        big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_key_rows).drop("_rows"),
         "hot_keys",
     )
     hot_keys = F.broadcast(hot)

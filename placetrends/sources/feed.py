@@ -79,7 +79,7 @@ def flatten_lines(status: DataFrame, keep: list[str]) -> DataFrame:
     with the columns that ``keep`` names."""
     u, p = "_post.user", "_post.place"
     cols = {
-        "tweet_id": F.col("_post.id"),
+        "tweet_id": F.col("_post.id").try_cast("long"),
         "user_screen_name": clean_feed_text(F.col(f"{u}.screen_name")),
         "tweet_created_at": clean_feed_text(F.col("_post.created_at")),
         "tweet_text": clean_feed_text(F.col("_post.text")),

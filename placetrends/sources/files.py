@@ -112,3 +112,35 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
         values = dict(part.split("=", 1) for part in folder.split("/")[-len(partition_cols):])
         if covered({name: unquote(value) for name, value in values.items()}):
             df.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(folder)
+
+
+class Versions:
+    """A table that is replaced as a whole while others read it.
+
+    Each version is a numbered folder under ``path``. ``read_published`` takes the
+    newest one that was written to its end, so it never sees a part of a table. Of
+    the versions written by this object the last ``keep`` stay, for readers that
+    started on them; older ones are removed. Versions of earlier runs stay too."""
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 3):
+        self.spark = spark
+        self.path = path
+        self.keep = keep
+        self.written: list[str] = []
+
+    def publish(self, df: DataFrame, batch_id: int | None = None) -> None:
+        """Write ``df`` as the next version. A stream may pass this to
+        ``foreachBatch``; a batch repeated after a restart is a version again."""
+        name = f"{1 + max(map(int, complete_tables(self.spark, self.path)), default=0):020d}"
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        self.written.append(name)
+        while len(self.written) > self.keep:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self.written.pop(0)}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest complete version of a table that ``Versions`` writes; no rows before
+    the first."""
+    complete = complete_tables(spark, path)
+    return spark.read.schema(schema).parquet(f"{path}/{max(complete)}") if complete else spark.createDataFrame([], schema)

@@ -37,7 +37,7 @@ FEED_PLACE = StructType([
 # One post object of the captured feed; other keys are ignored.
 FEED_POST = StructType([
     StructField("created_at", StringType()),
-    StructField("id", LongType()),
+    StructField("id", StringType()),  # as written, since an id that is no number is an id too
     StructField("text", StringType()),
     StructField("user", FEED_USER),
     StructField("place", FEED_PLACE),

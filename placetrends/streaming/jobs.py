@@ -4,7 +4,7 @@
 * ingest: stateless flattening into a file sink (exactly once per line) plus a
   second file sink for rejected lines;
 * location user counts: distinct (spelling, user) pairs kept in state, counts
-  per location republished after every batch;
+  per location published as a new version after every batch;
 * keyword county counts and geocoded posts: stream-static joins to the final
   mapping, which is computed once and held static;
 * hourly phrase counts: event-time hour windows with a watermark, emitted once
@@ -24,6 +24,7 @@ from placetrends.operators.posts import (
     TEMPERATURE_KEYWORDS, US_TIME_ZONES, keyword_tags, located_posts, us_zone_posts,
 )
 from placetrends.sources import feed
+from placetrends.sources.files import Versions
 
 DEFAULT_LATENESS = "72 hours"
 
@@ -54,17 +55,17 @@ def start_ingest(raw_stream: DataFrame, posts_path: str, rejects_path: str, chec
     return q1, q2
 
 
-def _republish(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+LOCATION_COUNTS = "location string, user_count long"
+KEYWORD_COUNTS = "keyword string, fips string, count long"
+GEOCODED_POSTS = "tweet_id long, user_id long, location string, fips string, geonameid long"
+HOUR_WINDOWS = "window struct<start: timestamp, end: timestamp>, phrase string, fips string, count long"
 
 
 def start_location_user_counts(post_stream: DataFrame, out_path: str, checkpoint: str,
                                zones=US_TIME_ZONES, trigger: dict | None = None):
-    """User counts per US-zone location; the full counts replace ``out_path``
-    after every batch. Seen (spelling, user) pairs live in the query state, so
+    """User counts per US-zone location. After every batch the full counts are
+    published as a new version of ``out_path`` (``sources.files.Versions``), so
+    readers always see a whole table. Seen (spelling, user) pairs live in the query state, so
     repeated and late rows never count twice."""
     pairs = (
         located_posts(us_zone_posts(post_stream, zones))
@@ -76,7 +77,7 @@ def start_location_user_counts(post_stream: DataFrame, out_path: str, checkpoint
         F.count(F.lit(1)).alias("user_count")
     )
     return _trigger(
-        counts.writeStream.outputMode("complete").foreachBatch(_republish(out_path))
+        counts.writeStream.outputMode("complete").foreachBatch(Versions(post_stream.sparkSession, out_path).publish)
         .option("checkpointLocation", checkpoint),
         trigger,
     ).start()
@@ -85,8 +86,9 @@ def start_location_user_counts(post_stream: DataFrame, out_path: str, checkpoint
 def start_keyword_county_counts(post_stream: DataFrame, mapping: DataFrame, out_path: str,
                                 checkpoint: str, keywords=TEMPERATURE_KEYWORDS,
                                 zones=US_TIME_ZONES, trigger: dict | None = None):
-    """Keyword posts per county against a static mapping; the full counts
-    replace ``out_path`` after every batch; the aggregate state is checkpointed."""
+    """Keyword posts per county against a static mapping. After every batch the full
+    counts are published as a new version of ``out_path``, as location counts are;
+    the aggregate state is checkpointed."""
     tagged = (
         geocode_posts(post_stream, mapping, zones)
         .where(F.col("fips").isNotNull())
@@ -94,7 +96,7 @@ def start_keyword_county_counts(post_stream: DataFrame, mapping: DataFrame, out_
     )
     counts = tagged.groupBy("keyword", "fips").agg(F.count(F.lit(1)).alias("count"))
     return _trigger(
-        counts.writeStream.outputMode("complete").foreachBatch(_republish(out_path))
+        counts.writeStream.outputMode("complete").foreachBatch(Versions(post_stream.sparkSession, out_path).publish)
         .option("checkpointLocation", checkpoint),
         trigger,
     ).start()

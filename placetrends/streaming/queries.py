@@ -10,7 +10,8 @@ from placetrends.operators import phrases as ph
 from placetrends.plans.geocoding import join_ready_mapping
 from placetrends.plans.standardize import Standardization
 from placetrends.session import materialize, run_dir
-from placetrends.sources.schemas import POST_COLUMNS
+from placetrends.sources.files import read_published, read_stored
+from placetrends.sources.schemas import POST_TABLE
 from placetrends.sources.tables import Tables
 from placetrends.streaming import jobs
 from placetrends.streaming.sources import feed_stream, post_stream
@@ -25,13 +26,13 @@ def stream_ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = feed_stream(spark, base_dir, "raw_posts.parquet")
     for q in jobs.start_ingest(raw, f"{out}/posts", f"{out}/rejected", f"{out}/checkpoint"):
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/posts").select(*POST_COLUMNS)
+    return read_stored(spark, f"{out}/posts", POST_TABLE)
 
 
 def stream_location_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_location_user_counts")
     jobs.start_location_user_counts(_posts(spark, base_dir), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return read_published(spark, f"{out}/counts", jobs.LOCATION_COUNTS)
 
 
 def stream_keyword_county_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,14 +41,14 @@ def stream_keyword_county_counts(spark: SparkSession, base_dir: str) -> DataFram
     jobs.start_keyword_county_counts(
         _posts(spark, base_dir), mapping, f"{out}/counts", f"{out}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return read_published(spark, f"{out}/counts", jobs.KEYWORD_COUNTS)
 
 
 def stream_geocoded_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_geocoded_posts")
     mapping = join_ready_mapping(Standardization(spark, base_dir))
     jobs.start_geocoded_posts(_posts(spark, base_dir), mapping, f"{out}/geocoded", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/geocoded")
+    return read_stored(spark, f"{out}/geocoded", jobs.GEOCODED_POSTS)
 
 
 def stream_hourly_phrase_counts(spark: SparkSession, base_dir: str, lateness: str = jobs.DEFAULT_LATENESS) -> DataFrame:
@@ -62,5 +63,5 @@ def stream_hourly_phrase_counts(spark: SparkSession, base_dir: str, lateness: st
         f"{out}/hours", f"{out}/checkpoint", lateness,
     )
     q.awaitTermination()
-    closed = jobs.window_rows(spark.read.parquet(f"{out}/hours"))
+    closed = jobs.window_rows(read_stored(spark, f"{out}/hours", jobs.HOUR_WINDOWS))
     return closed.unionByName(jobs.open_hour_windows(spark, f"{out}/checkpoint"))

@@ -206,3 +206,10 @@ def test_read_feed_text_files(spark, root, scratch):
     assert {r["file_name"] for r in lines.select("file_name").distinct().collect()} == {
         r["file_name"] for r in feed.feed_files(raw, day).select("file_name").distinct().collect()}
     assert lines.count() == feed.feed_files(raw, day).count()
+
+
+def test_ids_of_any_type_make_a_post(spark):
+    values = ['{"id":"6"}', '{"id":7}', '{"id":"x7"}', '{"id":null}', '{"text":"no id"}', "[1]"]
+    raw = spark.createDataFrame([("posts.2026-02-11.07.c000.jsonl", k, v) for k, v in enumerate(values)], "file_name string, line_no long, value string")
+    assert [r.tweet_id for r in feed.flatten_posts(raw).collect()] == [6, 7, None]
+    assert sorted((r.line_no, r.reason) for r in feed.rejected_lines(raw).collect()) == [(3, "no_id"), (4, "no_id"), (5, "unparsable")]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrends.functions.text import lower
@@ -161,6 +163,27 @@ def test_dictionary_case_duplicates_count_once(spark):
     assert [(r["phrase"], r["count"]) for r in counts.collect()] == [("snow day", 1)]
 
 
+def test_large_dictionary_gives_the_same_grams(spark):
+    texts = ["snow day today", *["good morning all"] * 30, "a snow day", "nothing of note"]
+    tok = reduce(DataFrame.unionByName, [_tok(spark, text) for text in texts])
+    titles = spark.createDataFrame([("Snow_day",), ("good_morning",), ("morning",), ("a_snow_day",), ("unused_title",)], "title string")
+    stop = spark.createDataFrame([("a",)], "word string")
+    dictionary = phrases.phrase_dictionary(titles)
+    plain = sorted(map(tuple, phrases.dictionary_grams(tok, stop, dictionary).collect()), key=repr)
+    assert len(plain) == 63
+    # Nothing is small enough to broadcast, and phrases with 20 mentions are hot.
+    split = phrases.dictionary_grams(tok, stop, dictionary, max_broadcast_rows=1, hot_key_rows=20)
+    assert sorted(map(tuple, split.collect()), key=repr) == plain
+    counts = [phrases.count_dictionary_phrases(tok, stop, dictionary, max_broadcast_rows=n).collect() for n in (1, 100)]
+    assert sorted(map(tuple, counts[0]), key=repr) == sorted(map(tuple, counts[1]), key=repr)
+
+
+def test_phrase_filter_passes_phrases_and_few_others(spark):
+    grams = spark.range(20_000).select(F.concat(F.lit("gram "), "id").alias("ngram"), "id")
+    left = phrases.likely_phrases(grams, grams.where("id % 10 = 0").select("ngram"))
+    assert left.columns == ["ngram", "id"] and left.where("id % 10 = 0").count() == 2000 and left.count() < 2100
+
+
 def test_timestamps(spark):
     p = posts(spark, [(1, 1, None, None, "x", "Tue Jan 02 23:04:05 -0500 2024"), (2, 1, None, None, "x", "junk"),
                       (3, 1, None, None, "x", "Mon Feb 30 01:00:00 +0000 2026"), (4, 1, None, None, "x", "")])

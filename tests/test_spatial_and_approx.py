@@ -48,6 +48,18 @@ def test_nearest_place_near_pole_and_date_line(spark):
     assert got == {1: 2, 2: 4}
 
 
+def test_hot_coordinates_resolve_as_others(spark, root):
+    base = os.path.join(root, "sf0.01")
+    run = Standardization(spark, base)
+    points = locations.gps_located_posts(spark, base).select("tweet_id", "latitude", "longitude")
+    points = points.unionByName(points.orderBy("tweet_id").limit(1).crossJoin(spark.range(50)).drop("id"))
+    limits = {"max_broadcast_rows": 1, "hot_key_rows": 20}
+    for join, table in ((spatial.nearest_place, run.gaz), (spatial.assign_regions, run.tables.map_regions)):
+        plain, split = join(points, table), join(points, table, **limits)
+        assert plain.columns == split.columns
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
 def _inside(px, py, xs, ys):
     n = len(xs)
     inside = False

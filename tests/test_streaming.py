@@ -15,8 +15,9 @@ from placetrends.operators.posts import located_posts, us_zone_posts
 from placetrends.plans.geocoding import join_ready_mapping
 from placetrends.plans.standardize import Standardization
 from placetrends.sources import feed
+from placetrends.sources.files import Versions, read_published
 from placetrends.sources.tables import Tables
-from placetrends.streaming import jobs
+from placetrends.streaming import jobs, queries
 from placetrends.streaming.sources import feed_stream, post_stream
 from tests.compare import _key, _norm
 
@@ -72,7 +73,7 @@ def test_location_user_counts_stream(spark, root, scratch):
     _two_rounds(files, src, lambda: jobs.start_location_user_counts(
         post_stream(spark, src, "*.parquet", 1), out, f"{scratch}/ck"))
     want = loc.location_user_counts(located_posts(us_zone_posts(posts)))
-    assert _rows(spark.read.parquet(out)) == _rows(want.select("location", "user_count"))
+    assert _rows(read_published(spark, out, jobs.LOCATION_COUNTS)) == _rows(want.select("location", "user_count"))
 
 
 def test_geocoded_and_keyword_streams(spark, root, scratch):
@@ -93,7 +94,7 @@ def test_geocoded_and_keyword_streams(spark, root, scratch):
     batch_geo = geocode_posts(run.posts, mapping).select("tweet_id", "user_id", "location", "fips", "geonameid")
     assert _rows(spark.read.parquet(f"{scratch}/geo")) == _rows(batch_geo)
     batch_kw = keyword_county_counts(geocode_posts(run.posts, mapping))
-    assert _rows(spark.read.parquet(f"{scratch}/kw").select("keyword", "fips", "count")) == _rows(batch_kw)
+    assert _rows(read_published(spark, f"{scratch}/kw", jobs.KEYWORD_COUNTS)) == _rows(batch_kw)
 
 
 def test_hourly_phrase_stream_equals_fact_table(spark, root, scratch):
@@ -131,3 +132,29 @@ def test_ingest_stream(spark, root, scratch):
     rejected = spark.read.parquet(f"{scratch}/rejected")
     assert _rows(rejected) == _rows(feed.rejected_lines(raw))
     assert posts.count() + rejected.count() == raw.count()
+
+
+def test_readers_see_whole_versions_only(spark, scratch):
+    path, schema = f"{scratch}/counts", "n long"
+    values = lambda: sorted(r.n for r in read_published(spark, path, schema).collect())
+    table = lambda *numbers: spark.createDataFrame([(n,) for n in numbers], schema)
+    assert values() == []
+    versions = Versions(spark, path, keep=2)
+    versions.publish(table(1, 2))
+    # What a write leaves while it runs: files without the mark of a finished table.
+    table(7).write.parquet(f"{path}/{2:020d}")
+    os.remove(f"{path}/{2:020d}/_SUCCESS")
+    assert values() == [1, 2]
+    reader = read_published(spark, path, schema)
+    versions.publish(table(3))
+    assert values() == [3] and sorted(r.n for r in reader.collect()) == [1, 2]
+    versions.publish(table(4))
+    assert values() == [4] and len(os.listdir(path)) == 2
+    Versions(spark, path).publish(table(5))
+    assert values() == [5]
+
+
+def test_streams_over_a_feed_and_posts_without_results(spark, scratch):
+    spark.createDataFrame([("posts.2026-02-11.07.c000.jsonl", 1, "no post")], "file_name string, line_no long, value string").write.parquet(
+        f"{scratch}/raw_posts.parquet")
+    assert queries.stream_ingest_posts(spark, scratch).collect() == []
