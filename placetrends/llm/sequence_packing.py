@@ -39,17 +39,19 @@ NOT_BLANK = re.compile("[\x1c-\x1f]")
 
 class WordEncoder:
     """Token ids of texts. The tokenizer drops white space and never joins words
-    across it, so each word is encoded once and then remembered."""
+    across it, so each word is encoded once and then remembered. ``kind`` is the
+    type of number that holds an id."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kind: str = "I"):
         self.definition = definition
+        self.kind = kind
         self.remembered: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0
         self.tokenizer: Tokenizer | None = None
 
     def __reduce__(self):
-        return WordEncoder, (self.definition,)
+        return WordEncoder, (self.definition, self.kind)
 
     def words(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word. Many words share a call; their places in its text
@@ -62,13 +64,13 @@ class WordEncoder:
         for at in range(0, len(words), WORDS):
             some = words[at : at + WORDS]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = array("I", found.ids).tobytes()
+            ids = array(self.kind, found.ids).tobytes()
             starts = [start for start, _ in found.offsets]
-            ends = (4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in some]))).tolist()
+            ends = (np.dtype(self.kind).itemsize * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in some]))).tolist()
             yield from [ids[start:end] for start, end in pairwise([0, *ends])]
 
     def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
+        """The ids of a text, one after the other."""
         text = text or ""
         words = text.split(" ") if NOT_BLANK.search(text) else text.split()
         if self.size > REMEMBERED:  # words that don't come up again are forgotten next time
@@ -107,20 +109,21 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+def _encoded(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
     """Per document: its token ids with ``end_id``, and its projected vector."""
-    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(definition))
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(definition, kind))
+    size = np.dtype(kind).itemsize
     signs = np.random.default_rng(8).choice(np.array([-1, 1], np.float32), (2**16, DIMENSIONS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        end = np.array([end_id], "<u4").tobytes()
+        end = array(kind, [end_id]).tobytes()
         for batch in small_batches(batches):
             ids = [encoder.value.encode(text.as_py()) + end for text in batch.column("text")]
-            vectors = np.array([signs[np.frombuffer(i, "<u4") & 0xFFFF].mean(axis=0) for i in ids], np.float64).reshape(-1, DIMENSIONS)
+            vectors = np.array([signs[np.frombuffer(i, kind) & 0xFFFF].mean(axis=0) for i in ids], np.float64).reshape(-1, DIMENSIONS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(ids))), batch.column("doc_id"), pa.array(ids, pa.binary()),
-                 pa.array([len(i) // 4 for i in ids], pa.int64()), *map(pa.array, vectors.T)],
+                 pa.array([len(i) // size for i in ids], pa.int64()), *map(pa.array, vectors.T)],
                 ["row", "doc_id", "ids", "doc_tokens", *(f"x{k}" for k in range(DIMENSIONS))])
             row += len(ids)
 
@@ -137,12 +140,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
     each other, and each token lies in exactly one piece.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` (in the
-    document), ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` (in the
-    sequence). What a range of documents leaves over at its end becomes sequences
-    of powers of two, so none needs padding. Repeated rows are packed as often as
-    they occur; an empty table gives no rows.
+    document), ``ids`` (little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``
+    and ``offset`` (in the sequence). What a range of documents leaves over at its end
+    becomes sequences of powers of two, so none needs padding. Repeated rows are
+    packed as often as they occur; an empty table gives no rows.
     """
-    rows = materialize(_encoded(docs.select("doc_id", "text"), tokenizer, end_id), "encoded_texts")
+    # Ids of most vocabularies fit in 16 bits, which halves what is stored and sorted.
+    kind = "H" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 2**16 else "I"
+    unit = np.dtype(kind).itemsize
+    rows = materialize(_encoded(docs.select("doc_id", "text"), tokenizer, end_id, kind), "encoded_texts")
     names = [f"x{k}" for k in range(DIMENSIONS)]
     stats = rows.agg(F.sum("doc_tokens"), *[f(n) for n in names for f in (F.avg, F.stddev_pop)]).first()
     means, spreads = np.array([m or 0.0 for m in stats[1::2]]), np.array([s or 1.0 for s in stats[2::2]])
@@ -160,15 +166,16 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
 
         def written(pieces: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pieces, strict=True)) or [()] * 7
+            columns[3] = [np.frombuffer(ids, kind).astype("<u4").tobytes() for ids in columns[3]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], piece_names)
 
         for batch in small_batches(batches):
             done: list[tuple] = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
-                start, size = 0, len(ids) // 4
+                start, size = 0, len(ids) // unit
                 while start < size:
                     n = min(size - start, length - filled)
-                    held.append((doc_id, start, n, ids[4 * start : 4 * (start + n)], size, sequence, filled))
+                    held.append((doc_id, start, n, ids[unit * start : unit * (start + n)], size, sequence, filled))
                     start, filled = start + n, filled + n
                     if filled == length:
                         done += held
@@ -184,7 +191,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
                     room, used, sequence = 1 << (filled.bit_length() - 1), 0, sequence + 1
                     filled -= room
                 part = min(n - at, room - used)
-                rest.append((doc_id, start + at, part, ids[4 * at : 4 * (at + part)], size, sequence, used))
+                rest.append((doc_id, start + at, part, ids[unit * at : unit * (at + part)], size, sequence, used))
                 at, used = at + part, used + part
         yield written(rest)
 
