@@ -3,11 +3,15 @@
 Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next one's ``docs``. All but the last
 return rows of ``docs`` as they are, with all their columns. An empty table
-passes through every stage; null and empty texts leave with the first.
+passes through every stage; null and empty texts leave with the first. The stages
+set the session's Arrow batches to BATCH_ROWS rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,18 @@ from placetrends.llm.similar_texts import similar_texts
 from placetrends.session import materialize
 
 ROW = "__row"
+#: Rows that Spark passes to Python at once. Documents are long, and by default it
+#: holds ten thousand of them several times per task.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, base_dir)
+
+    return run_stage
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
@@ -31,12 +47,14 @@ def _with_row(docs: DataFrame) -> DataFrame:
         return materialize(docs, "documents").select("*", place)
 
 
+@_in_small_batches
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in the languages that ``documents`` has labels for."""
     labelled = read(spark, base_dir, "documents", "doc_id", "text", "lang")
     return languages.in_known_language(docs, languages.learn(labelled))
 
 
+@_in_small_batches
 def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The longest document of those that differ in white space only, then the one
     with the smallest ``doc_id``."""
@@ -46,6 +64,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return attach(rows, kept, [ROW], "left_semi").drop(ROW)
 
 
+@_in_small_batches
 def distinct_wordings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, with the smallest ``doc_id``, of each group linked by sharing
     80% of their five-word shingles."""
@@ -56,11 +75,13 @@ def distinct_wordings(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return attach(rows, kept, [ROW], "left_semi").drop(ROW)
 
 
+@_in_small_batches
 def without_test_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that contain no item of ``benchmark``."""
     return benchmark_overlap.without_benchmark_text(docs, read(spark, base_dir, "benchmark", "item_id", "text"))
 
 
+@_in_small_batches
 def sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents' pieces in sequences of up to 4,096 tokens."""
     return sequence_packing.pack_corpus(docs)

@@ -37,7 +37,7 @@ COMMON_SHINGLES = 2**18
 SHARED = 4
 #: Shingles counted at once in a task, and those of a group's members, of the
 #: queries that meet it, and of all that a task holds.
-COUNTED, GROUP, QUERIES, TASK = 2**22, 2**18, 2**19, 2**21
+COUNTED, GROUP, QUERIES, TASK = 2**21, 2**18, 2**19, 2**20
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
