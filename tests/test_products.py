@@ -8,11 +8,12 @@ import os
 import re
 
 from placetrends.operators.place_suggestions import suggest_places
-from placetrends.plans import geocoding, locations, phrases
+from placetrends.plans import geocoding, locations, phrases, publishing
 from placetrends.plans.current_posts import CurrentPosts, current_posts
 from placetrends.plans.publishing import publish_trends
 from placetrends.plans.standardize import Standardization
 from placetrends.sources.tables import Tables
+from tests.compare import assert_same_rows
 
 
 def rows(df, *columns):
@@ -99,3 +100,14 @@ def test_current_posts_of_the_feed(spark, root):
         got = {r["tweet_id"]: r["user_followers_count"] for r in current_posts(spark, base).collect()}
         assert set(got) == set(last) - deleted and got
         assert all(got[k] == (last[k] or 0) for k in got if last[k] is not None)
+
+
+def test_keyword_maps_from_a_stored_mapping(spark, root, scratch):
+    base = os.path.join(root, "sf0.01")
+    built = publishing.publish_keyword_maps(spark, base, out_dir=f"{scratch}/first")
+    assert_same_rows(built, publishing.PUBLISH_KEYWORD_MAPS_SQL, base)
+    stored = publishing.publish_keyword_maps(spark, base, f"{scratch}/first/mapping", f"{scratch}/second")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, built.collect()))
+    assert not os.path.exists(f"{scratch}/second/mapping")
+    one = publishing.publish_keyword_maps(spark, base, f"{scratch}/first/mapping", keywords={"rain": "rain"}, profile_keywords=())
+    assert {(r.source, r.keyword) for r in one.collect()} == {("posts", "rain")}
