@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from placetrends.operators import crowd, matching
 from placetrends.plans.standardize import Standardization
-from placetrends.session import run_dir
-from placetrends.sources.files import complete_tables, replace_partitions
+from placetrends.session import materialize, run_dir
+from placetrends.sources.files import complete_tables, read_stored, replace_partitions
 
 CONSENSUS = "location string, geonameid bigint"
 VERSION = "v{:09d}"
@@ -75,10 +75,13 @@ class CrowdMappingStore:
 
     def apply_batch(self, batch_id, votes: DataFrame) -> None:
         """Store the batch's votes (replacing an earlier run of the same batch),
-        then replace consensus and crowd rows of the locations it touches."""
-        replace_partitions(votes.withColumn("batch", F.lit(str(batch_id))), f"{self.folder}/votes", ["batch"])
+        then replace consensus and crowd rows of the locations that it touches, or
+        that only its earlier run did."""
+        earlier = read_stored(self.spark, f"{self.folder}/votes", self.vote_schema).where(F.col("batch") == str(batch_id))
+        touched = materialize(earlier.drop("batch").unionByName(votes).select(F.col("input_location").alias("location")).distinct(), "touched_locations")
+        replace_partitions(votes.withColumn("batch", F.lit(str(batch_id))), f"{self.folder}/votes", ["batch"],
+                           covered=lambda values: values["batch"] == str(batch_id))
         stored = self._read("votes", self.vote_schema)
-        touched = votes.select(F.col("input_location").alias("location")).distinct()
         fresh = crowd.apply_overrides(
             crowd.crowd_plurality(stored.join(touched.withColumnRenamed("location", "input_location"),
                                               "input_location", "left_semi")),

@@ -70,3 +70,14 @@ def test_crowd_store_goes_on_where_an_earlier_session_stopped(spark, root, scrat
     for number, votes in enumerate(batches):
         crowd_updates.CrowdMappingStore(Standardization(spark, base), scratch).apply_batch(number, votes)
     assert _rows(crowd_updates.CrowdMappingStore(run, scratch).mapping()) == _rows(run.mapping)
+
+
+def test_a_batch_sent_again_with_other_votes_replaces_the_first(spark, root, scratch):
+    run = Standardization(spark, os.path.join(root, "sf0.001"))
+    first, second = crowd_updates.vote_batches(run.tables.votes, 2)
+    store, only_second = (crowd_updates.CrowdMappingStore(run, f"{scratch}/{name}") for name in ("both", "second"))
+    for votes in (first, second):
+        store.apply_batch("a", votes)
+    only_second.apply_batch("a", second)
+    assert _rows(store.mapping()) == _rows(only_second.mapping())
+    assert _rows(store.consensus) == _rows(only_second.consensus)
