@@ -8,9 +8,11 @@ import re
 
 import pytest
 
+from placetrends.llm import similar_texts as similar
 from placetrends.llm.components import connected_components
 from placetrends.llm.exact_duplicates import exact_duplicates
 from placetrends.llm.similar_texts import similar_texts
+from placetrends.session import materialize
 
 DOCS = "doc_id long, text string, content_hash string, component_id int"
 
@@ -81,6 +83,54 @@ def test_many_copies_and_one_common_passage(spark):
     assert all(found[i] == (0 if i < 500 else i) for i in found) and len(found) == 600
 
 
+@pytest.fixture
+def small_groups(monkeypatch):
+    """Groups of a few sets, so that few rows fill many."""
+    monkeypatch.setattr(similar, "GROUP", 7000)
+    monkeypatch.setattr(similar, "QUERIES", 14_000)
+    monkeypatch.setattr(similar, "TASK", 28_000)
+
+
+def near_copies(n: int) -> list[tuple[int, str]]:
+    """Made-up texts of 200 words, each with one word of its own."""
+    words = [f"w{k}" for k in range(200)]
+    return [(i, " ".join([*words[: i % 200], f"own{i}", *words[i % 200 + 1 :]])) for i in range(n)]
+
+
+def test_clusters_larger_than_a_group_match_brute_force(spark, small_groups):
+    draw = random.Random(1)
+    rows = near_copies(150)
+    for _ in range(12):
+        base = draw.choice(rows)[1].split()
+        for _ in range(draw.randint(2, 30)):
+            base[draw.randrange(len(base))] = f"x{draw.randrange(40)}"
+        rows += [(len(rows) + k, " ".join([*base, *["end"] * k])) for k in range(3)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(frame(spark, rows)).collect()}
+    assert found == brute_components(rows, 5, 80)
+
+
+def test_most_sets_of_a_large_cluster_visit_no_other_group(spark, small_groups, monkeypatch):
+    visits = 0
+
+    def counted(df, name="stage"):
+        nonlocal visits
+        out = materialize(df, name)
+        if name == "group_visits":
+            visits += out.count()
+        return out
+
+    monkeypatch.setattr(similar, "materialize", counted)
+    assert {r.component_id for r in similar_texts(frame(spark, near_copies(800))).collect()} == {0}
+    assert visits < 800
+
+
+def test_rows_that_repeat_an_id_keep_their_own_links(spark):
+    one, two = (" ".join(f"{name}{k}" for k in range(50)) for name in "ab")
+    rows = [(5, one), (5, two), (3, one + " end"), (7, two + " end"), (9, "alone")]
+    found = sorted((r.doc_id, r.component_id) for r in similar_texts(frame(spark, rows)).collect())
+    assert found == [(3, 3), (5, 3), (5, 5), (7, 5), (9, 9)]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(k, k + 1) for k in range(200)] + [(500, 501), (501, 500), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
