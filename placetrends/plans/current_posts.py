@@ -65,7 +65,11 @@ class CurrentPosts:
 
     def load(self, raw: DataFrame) -> None:
         """Merge further feed lines into the table."""
-        following = _merged(self._stored().unionByName(captured(raw)))
+        self.merge(captured(raw))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge what ``captured`` gives for further feed lines into the table."""
+        following = _merged(self._stored().unionByName(rows))
         following.write.mode("overwrite").parquet(f"{self.folder}/{VERSION.format(self._latest() + 1)}")
 
     def posts(self) -> DataFrame:
