@@ -27,12 +27,12 @@ def phrase_dictionary(titles: DataFrame) -> DataFrame:
     return titles.select(F.translate(lower("title"), "_", " ").alias("phrase")).distinct()
 
 
-def tokenized_posts(geocoded: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+def tokenized_posts(geocoded: DataFrame, pattern: str = TOKEN_PATTERN, extra: tuple[str, ...] = ()) -> DataFrame:
     """Geocoded rows with a parsable time and non-missing text, with their
-    UTC ``date``, ``hour`` and ``tokens``."""
+    UTC ``date``, ``hour`` and ``tokens``, and the post columns named in ``extra``."""
     timed = with_post_time(geocoded.withColumn("tweet_text", text_or_null("tweet_text")))
     return timed.where(F.col("created_ts").isNotNull() & F.col("tweet_text").isNotNull()).select(
-        "fips", "geonameid", "date", "hour", "created_ts", tokens("tweet_text", pattern).alias("tokens")
+        "fips", "geonameid", "date", "hour", "created_ts", *extra, tokens("tweet_text", pattern).alias("tokens")
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrends.operators import heavy_hitters, maps, trends
+from placetrends.operators import collocations, heavy_hitters, maps, trends
 from placetrends.operators import phrases as ph
 from placetrends.operators.posts import with_post_time
 from placetrends.functions.tokens import TOKEN_PATTERN
@@ -42,11 +42,11 @@ class PhraseRun:
         self.geo_run = Standardization(spark, base_dir, posts=posts) if posts is not None else self.run
         self.base_dir = base_dir
 
-    def tokens(self, mapping: DataFrame | None = None) -> DataFrame:
+    def tokens(self, mapping: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
         m = mapping if mapping is not None else materialize(self.run.mapping, "mapping")
         # Tokenising is the heavy per-row step: re-split an under-split scan first.
         posts = spread(self.geo_run.posts, "tweet_id")
-        return ph.tokenized_posts(geocode_posts(posts, m, self.run.zones, DEFAULT_BROADCAST_ROWS))
+        return ph.tokenized_posts(geocode_posts(posts, m, self.run.zones, DEFAULT_BROADCAST_ROWS), extra=extra)
 
     def dictionary(self) -> DataFrame:
         return ph.phrase_dictionary(self.tables.titles)
@@ -93,6 +93,13 @@ def dictionary_ngrams(spark: SparkSession, base_dir: str) -> DataFrame:
     return PhraseRun(spark, base_dir).dictionary_grams()
 
 
+def dictionary_candidates(spark: SparkSession, base_dir: str, min_users: int = 20) -> DataFrame:
+    """Expressions that many users post but the phrase dictionary lacks."""
+    r = PhraseRun(spark, base_dir)
+    tok = materialize(r.tokens(extra=("user_id",)).select("user_id", "fips", "tokens"), "post_tokens")
+    return collocations.dictionary_candidates(tok, r.tables.stopwords, r.dictionary(), min_users)
+
+
 def phrase_counts(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Builds the fact table, writes it partitioned by date and returns it."""
     path = out_path or f"{run_dir(spark, 'phrase_counts')}/phrase_counts"
@@ -348,3 +355,22 @@ SELECT cp.phrase, cp.c_p AS total,
 FROM cp LEFT JOIN v ON v.phrase = cp.phrase LEFT JOIN s ON s.phrase = cp.phrase LEFT JOIN q ON q.phrase = cp.phrase
 WHERE cp.c_p >= 20
 """
+
+DICTIONARY_CANDIDATES_SQL = PHRASE_CTES + rf"""
+, tk AS (
+  SELECT user_id, fips, regexp_extract_all(lower(tweet_text), '{_TOKEN_RE}') AS toks FROM geocoded
+  WHERE created_ts IS NOT NULL AND tweet_text IS NOT NULL AND tweet_text <> '' AND tweet_text <> 'NULL'),
+runs AS (
+  SELECT user_id, fips, n, list_slice(toks, i, i + n - 1) AS r
+  FROM (SELECT *, unnest(generate_series(1, len(toks) - n + 1)) AS i FROM (SELECT *, unnest([1, 2, 3, 4]) AS n FROM tk))),
+c AS (SELECT r, n, count(*) AS c, count(DISTINCT user_id) AS users, count(DISTINCT fips) AS counties FROM runs GROUP BY ALL),
+cuts AS (
+  SELECT *, unnest(generate_series(1, n - 1)) AS k FROM c
+  WHERE n > 1 AND users >= 20 AND regexp_matches(r[1], '\p{{L}}') AND regexp_matches(r[n], '\p{{L}}')
+    AND r[1] NOT IN (SELECT word FROM stopwords) AND r[n] NOT IN (SELECT word FROM stopwords)
+    AND array_to_string(r, ' ') NOT IN (SELECT phrase FROM dictionary WHERE phrase IS NOT NULL))
+SELECT array_to_string(x.r, ' ') AS phrase, x.c AS count, x.users, x.counties,
+       min(ln(x.c * (SELECT CAST(sum(len(toks)) AS DOUBLE) FROM tk) / (CAST(a.c AS DOUBLE) * b.c))) AS cohesion
+FROM cuts x JOIN c a ON a.r = list_slice(x.r, 1, k) JOIN c b ON b.r = list_slice(x.r, k + 1, x.n)
+GROUP BY ALL HAVING cohesion > 0
+"""

@@ -29,6 +29,7 @@ CASES = [
     (P.phrase_burst_hours, P.PHRASE_BURST_HOURS_SQL),
     (P.phrase_rank_changes, P.PHRASE_RANK_CHANGES_SQL),
     (P.phrase_clustering, P.PHRASE_CLUSTERING_SQL),
+    (P.dictionary_candidates, P.DICTIONARY_CANDIDATES_SQL),
 ]
 
 
