@@ -14,16 +14,12 @@ from placetrends.sources.files import read_published, read_stored
 from placetrends.sources.schemas import POST_TABLE
 from placetrends.sources.tables import Tables
 from placetrends.streaming import jobs
-from placetrends.streaming.sources import feed_stream, post_stream
-
-
-def _posts(spark, base_dir, max_files_per_trigger=None):
-    return post_stream(spark, base_dir, "posts.parquet", max_files_per_trigger)
+from placetrends.streaming.sources import table_stream
 
 
 def stream_ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_ingest_posts")
-    raw = feed_stream(spark, base_dir, "raw_posts.parquet")
+    raw = table_stream(spark, "raw_posts", base_dir)
     for q in jobs.start_ingest(raw, f"{out}/posts", f"{out}/rejected", f"{out}/checkpoint"):
         q.awaitTermination()
     return read_stored(spark, f"{out}/posts", POST_TABLE)
@@ -31,7 +27,7 @@ def stream_ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_location_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_location_user_counts")
-    jobs.start_location_user_counts(_posts(spark, base_dir), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    jobs.start_location_user_counts(table_stream(spark, "posts", base_dir), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
     return read_published(spark, f"{out}/counts", jobs.LOCATION_COUNTS)
 
 
@@ -39,7 +35,7 @@ def stream_keyword_county_counts(spark: SparkSession, base_dir: str) -> DataFram
     out = run_dir(spark, "stream_keyword_county_counts")
     mapping = join_ready_mapping(Standardization(spark, base_dir))
     jobs.start_keyword_county_counts(
-        _posts(spark, base_dir), mapping, f"{out}/counts", f"{out}/checkpoint"
+        table_stream(spark, "posts", base_dir), mapping, f"{out}/counts", f"{out}/checkpoint"
     ).awaitTermination()
     return read_published(spark, f"{out}/counts", jobs.KEYWORD_COUNTS)
 
@@ -47,7 +43,7 @@ def stream_keyword_county_counts(spark: SparkSession, base_dir: str) -> DataFram
 def stream_geocoded_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_geocoded_posts")
     mapping = join_ready_mapping(Standardization(spark, base_dir))
-    jobs.start_geocoded_posts(_posts(spark, base_dir), mapping, f"{out}/geocoded", f"{out}/checkpoint").awaitTermination()
+    jobs.start_geocoded_posts(table_stream(spark, "posts", base_dir), mapping, f"{out}/geocoded", f"{out}/checkpoint").awaitTermination()
     return read_stored(spark, f"{out}/geocoded", jobs.GEOCODED_POSTS)
 
 
@@ -59,7 +55,7 @@ def stream_hourly_phrase_counts(spark: SparkSession, base_dir: str, lateness: st
     t = Tables(spark, base_dir)
     mapping = join_ready_mapping(Standardization(spark, base_dir))
     q = jobs.start_hourly_phrase_counts(
-        _posts(spark, base_dir), mapping, t.stopwords, materialize(ph.phrase_dictionary(t.titles), "dictionary"),
+        table_stream(spark, "posts", base_dir), mapping, t.stopwords, materialize(ph.phrase_dictionary(t.titles), "dictionary"),
         f"{out}/hours", f"{out}/checkpoint", lateness,
     )
     q.awaitTermination()

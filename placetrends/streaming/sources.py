@@ -27,3 +27,10 @@ def post_stream(spark: SparkSession, source_dir: str, pattern: str | None = None
 def feed_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, "raw_posts", source_dir, pattern, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, table: str, base_dir: str) -> DataFrame:
+    """The stored table ``table`` of ``base_dir``, be it a single file or a folder of
+    files, read as a stream."""
+    # Spark takes a plain path for a folder. A pattern, here of one name, finds either.
+    return file_stream(spark, table, f"{base_dir.rstrip('/')}/{{{table}}}.parquet")

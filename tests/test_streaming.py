@@ -158,3 +158,14 @@ def test_streams_over_a_feed_and_posts_without_results(spark, scratch):
     spark.createDataFrame([("posts.2026-02-11.07.c000.jsonl", 1, "no post")], "file_name string, line_no long, value string").write.parquet(
         f"{scratch}/raw_posts.parquet")
     assert queries.stream_ingest_posts(spark, scratch).collect() == []
+
+
+def test_streams_read_tables_of_one_or_many_files(spark, root, scratch):
+    base = os.path.join(root, "sf0.001")
+    os.makedirs(f"{scratch}/tables")
+    for name in set(os.listdir(base)) - {"posts.parquet"}:
+        os.symlink(f"{base}/{name}", f"{scratch}/tables/{name}")
+    _split_in_order(f"{base}/posts.parquet", f"{scratch}/tables/posts.parquet", 3)
+    for query in (queries.stream_location_user_counts, queries.stream_hourly_phrase_counts):
+        want = _rows(query(spark, base))
+        assert want and _rows(query(spark, f"{scratch}/tables")) == want
