@@ -15,26 +15,40 @@ from pyspark.sql import functions as F
 
 from placetrends.functions.text import text_or_null
 from placetrends.functions.tokens import tokens
-from placetrends.session import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, materialize, skew_safe_join
+from placetrends.session import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, fits_broadcast, materialize, skew_safe_join
 
 WHOLE_TRAITS = ("user_time_zone", "user_lang", "place_full_name")
 WORD_TRAITS = ("tweet_text", "user_description")
+#: Posts whose traits one task holds to find the distinct ones.
+POSTS_PER_TASK = 100_000
+
+
+def by_user(rows: DataFrame, parts: int = 0) -> DataFrame:
+    """``rows`` with those of a user together, in ``parts`` partitions or as many as the
+    session gives a shuffle, if that is more."""
+    return rows.repartition(max(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "user_id")
 
 
 def user_traits(posts: DataFrame) -> DataFrame:
     """Distinct (``user_id``, ``trait``): a column's name and a word or value of it. The
-    part of a geotagged place behind its last comma, mostly a state, is a trait too."""
+    part of a geotagged place behind its last comma, mostly a state, is a trait too.
+
+    Posts are gathered by user before they are cut into words, since they take far less
+    room than their traits, which then need no shuffle to be made distinct or to meet
+    their user."""
     def named(c: str, value: Column) -> Column:
         return F.concat(F.lit(f"{c}:"), value)
 
     none = F.array().cast("array<string>")
     words = [F.transform(F.coalesce(tokens(text_or_null(c)), none), partial(named, c)) for c in WORD_TRAITS]
     whole = F.array_compact(F.array(*[named(c, text_or_null(c)) for c in WHOLE_TRAITS], named("region", F.substring_index(text_or_null("place_full_name"), ", ", -1))))
-    return posts.where(F.col("user_id").isNotNull()).select("user_id", F.explode(F.array_distinct(F.concat(whole, *words))).alias("trait")).distinct()
+    posts = posts.where(F.col("user_id").isNotNull()).select("user_id", *WHOLE_TRAITS, *WORD_TRAITS)
+    return by_user(posts, -(-posts.count() // POSTS_PER_TASK)).select("user_id", F.explode(F.array_distinct(F.concat(whole, *words))).alias("trait")).distinct()
 
 
 def telling_traits(traits: DataFrame, known: DataFrame, smoothing: float = 10.0, deviations: float = 5.0) -> DataFrame:
     """(``trait``, ``gains``): how much a trait speaks for each state that it occurs in.
+    ``traits`` has a row with ``trait`` and ``state`` for each trait of each known user.
 
     Most words are as common in one state as in another, and their chance differences
     would outweigh the few traits that tell. Those whose log-likelihood ratio against an
@@ -44,7 +58,7 @@ def telling_traits(traits: DataFrame, known: DataFrame, smoothing: float = 10.0,
     there who are like those of all states, so small states win nothing by chance."""
     states = known.groupBy("state").agg(F.count(F.lit(1)).alias("users"))
     size = states.agg(F.struct(F.sum("users").alias("users"), (F.count(F.lit(1)) - 1).alias("free"))).scalar()
-    seen = traits.join(known, "user_id").groupBy("trait", "state").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(states), "state")
+    seen = traits.groupBy("trait", "state").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(states), "state")
     # At most one entry per state, so it fits a row.
     rows = seen.groupBy("trait").agg(F.sum("n").alias("_with"), F.collect_list(F.struct("state", "n", "users")).alias("_seen")).withColumn("_size", size)
     over_even = lambda s: s["n"] * F.col("_size.users") / F.col("_with")
@@ -63,13 +77,24 @@ def infer_states(traits: DataFrame, known: DataFrame, users: DataFrame, smoothin
     each such trait, so only states that a trait occurs in are joined and summed."""
     states = known.groupBy("state").agg(F.count(F.lit(1)).alias("users"))
     bases = states.agg(F.sort_array(F.collect_list(F.struct("state", "users")))).scalar()
-    gains = materialize(telling_traits(traits, known, smoothing, deviations), "trait_gains")
-    asked = traits.join(users.select("user_id"), "user_id", "left_semi")
-    told = materialize(skew_safe_join(asked, gains, "trait", max_broadcast_rows, hot_key_rows), "told_users")
-    found = told.groupBy("user_id").agg(F.count(F.lit(1)).alias("traits"))
-    sums = told.select("user_id", F.explode("gains").alias("_g")).groupBy("user_id", "_g.state").agg(F.sum("_g.gain").alias("gain"))
-    gained = sums.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("state", "gain"))).alias("gained"))
-    rows = users.select("user_id").join(found, "user_id", "left").join(gained, "user_id", "left").withColumn("_states", bases)
+    roles = known.select("user_id", "state").join(users.select("user_id", F.lit(True).alias("asked")), "user_id", "full")
+    # Users are few beside their traits, which so are neither shuffled nor sorted.
+    traits = materialize(traits.join(roles.hint("shuffle_hash"), "user_id"), "known_and_asked_traits")
+    gains = materialize(telling_traits(traits.where(F.col("state").isNotNull()), known, smoothing, deviations), "trait_gains")
+    asked = traits.where("asked").select("user_id", "trait")
+    if fits_broadcast(gains, max_broadcast_rows):
+        # Gains are much longer than traits, so they are added where a user's traits are together.
+        telling = asked.join(F.broadcast(gains.select("trait")), "trait", "left_semi")
+        told = by_user(telling, traits.rdd.getNumPartitions()).join(F.broadcast(gains), "trait")
+    else:
+        told = skew_safe_join(asked, gains, "trait", max_broadcast_rows, hot_key_rows)
+    # The entry without a state counts the traits.
+    one = F.array(F.struct(F.lit(None).cast("string").alias("state"), F.lit(1.0).alias("gain")))
+    sums = told.select("user_id", F.explode(F.concat("gains", one)).alias("_g")).groupBy("user_id", "_g.state").agg(F.sum("_g.gain").alias("gain"))
+    gained = sums.groupBy("user_id").agg(
+        F.sum(F.when(F.col("state").isNull(), F.col("gain"))).alias("traits"),
+        F.map_from_entries(F.collect_list(F.when(F.col("state").isNotNull(), F.struct("state", "gain")))).alias("gained"))
+    rows = users.select("user_id").join(gained, "user_id", "left").withColumn("_states", bases)
     none = F.create_map().cast("map<string,double>")
     score = lambda s: (
         F.log(s["users"]) + F.coalesce("traits", F.lit(0)) * F.log(smoothing / (s["users"] + smoothing))

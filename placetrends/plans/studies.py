@@ -10,7 +10,7 @@ from placetrends.operators import geotags, mentions, user_states
 from placetrends.operators.posts import us_zone_posts
 from placetrends.plans.geocoding import GEOCODED_CTES, geocoded
 from placetrends.plans.standardize import Standardization
-from placetrends.session import materialize, run_dir, spread
+from placetrends.session import materialize, run_dir
 
 
 def mapping_accuracy(spark: SparkSession, base_dir: str, near_km: int = 25, out_dir: str | None = None) -> DataFrame:
@@ -43,8 +43,7 @@ def infer_user_states(spark: SparkSession, base_dir: str, held_out_of: int = 5,
     held_out = F.col("user_id") % held_out_of == 0
     asked = posts.select("user_id").distinct().join(known, "user_id", "left").where(F.col("state").isNull() | held_out)
     asked = materialize(asked, "asked_users")
-    traits = materialize(user_states.user_traits(spread(posts, "tweet_id")), "user_traits")
-    inferred = user_states.infer_states(traits, known.where(~held_out), asked)
+    inferred = user_states.infer_states(user_states.user_traits(posts), known.where(~held_out), asked)
     out = out_dir or run_dir(spark, "infer_user_states")
     inferred.join(asked, "user_id").select("user_id", "state_fips", F.col("state").alias("actual")).write.mode("overwrite").parquet(f"{out}/states")
     states = spark.read.parquet(f"{out}/states")

@@ -88,6 +88,12 @@ def test_traits_of_missing_texts(spark):
     assert got == [(1, t) for t in ("place_full_name:Oak, VD", "region:VD", "tweet_text:hi", "user_description:hi", "user_time_zone:Hawaii")]
 
 
+def test_posts_are_shuffled_instead_of_their_traits(spark):
+    posts = spark.createDataFrame([(1, "Hawaii", "en", "Oak, VD", "Hi hi", "")], "user_id long, " + ", ".join(f"{c} string" for c in user_states.WHOLE_TRAITS + user_states.WORD_TRAITS))
+    plan = user_states.user_traits(posts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.index("Generate ") < plan.index("Exchange ")
+
+
 def test_inferred_states_beat_the_commonest(spark, root, scratch):
     base = os.path.join(root, "sf0.1")
     states = S.infer_user_states(spark, base, out_dir=scratch)
