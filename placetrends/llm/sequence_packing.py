@@ -7,11 +7,11 @@ along it in ranges, and each range is cut into sequences without gaps.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from placetrends.llm.corpus import read, small_batches
+from placetrends.llm.memory import Remembered
 from placetrends.session import materialize
 
 #: Dimensions of the projection and bits of each in the key.
@@ -31,57 +33,71 @@ DIMENSIONS, BITS = 4, 10
 RANGE_TOKENS = 2**23
 #: Characters of words that a worker remembers, twice.
 REMEMBERED = 2**21
-#: Words encoded at once.
-WORDS = 256
 #: These end a word for str.split, but are ordinary characters for tokenizers.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
+#: Letters, then signs: most words. The apostrophe is left out, as it may start a part.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+PLAIN_WORD = re.compile(f"([{LETTERS}]*)([!-&(-/:-@[-`{{-~]*)")
+#: How tokenizers prepare texts that lower-case them and encode runs of letters, single
+#: digits and runs of other signs by themselves.
+RUNS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 
 
 class WordEncoder:
     """Token ids of texts. The tokenizer drops white space and never joins words
     across it, so each word is encoded once and then remembered. ``kind`` is the
-    type of number that holds an id."""
+    type of number that holds an id.
+
+    If the tokenizer encodes runs of letters and signs by themselves, so does this
+    for plain words: it spares most of the preparation, and words share runs."""
 
     def __init__(self, definition: str, kind: str = "I"):
         self.definition = definition
         self.kind = kind
-        self.remembered: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.size = 0
         self.tokenizer: Tokenizer | None = None
 
     def __reduce__(self):
         return WordEncoder, (self.definition, self.kind)
 
-    def words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word. Many words share a call; their places in its text
-        tell whose the ids are."""
-        if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        for at in range(0, len(words), WORDS):
-            some = words[at : at + WORDS]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = array(self.kind, found.ids).tobytes()
-            starts = [start for start, _ in found.offsets]
-            ends = (np.dtype(self.kind).itemsize * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in some]))).tolist()
-            yield from [ids[start:end] for start, end in pairwise([0, *ends])]
+    def prepare(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        definition = json.loads(self.definition)
+        by_runs = all(definition[part] == how for part, how in RUNS.items()) and not any(
+            PLAIN_WORD.fullmatch(token["content"]) for token in definition["added_tokens"])
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xDF, 0x100)}
+        self.remembered = Remembered(self.plain_word if by_runs else self.word, REMEMBERED)
+
+    def word(self, word: str) -> bytes:
+        return array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def run(self, run: str) -> bytes:
+        run = run if run.isascii() else run.translate(self.letters)
+        return array(self.kind, [token.id for token in self.model.tokenize(run)]).tobytes()
+
+    def plain_word(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.word(word)
+        runs = [run for run in (plain[1].lower(), plain[2]) if run]
+        return self.run(word) if runs == [word] else b"".join(map(self.remembered.__getitem__, runs))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, one after the other."""
+        if self.tokenizer is None:
+            self.prepare()
         text = text or ""
         words = text.split(" ") if NOT_BLANK.search(text) else text.split()
-        if self.size > REMEMBERED:  # words that don't come up again are forgotten next time
-            self.older, self.remembered, self.size = self.remembered, {}, 0
-        new = set(words).difference(self.remembered)
-        if new:
-            unknown = list(new.difference(self.older))
-            self.remembered.update(zip(unknown, self.words(unknown), strict=True))
-            for word in new.difference(unknown):
-                self.remembered[word] = self.older.pop(word)
-            self.size += sum(map(len, new))
         return b"".join(map(self.remembered.__getitem__, words))
 
 

@@ -101,6 +101,18 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert kept.columns == ["doc_id", "text", "score", "row"] and sorted(r.doc_id for r in kept.collect()) == list(range(31))
 
 
+def test_words_share_their_encoded_letters(vocabularies, monkeypatch):
+    definition = (vocabularies / "word_bpe_49k.json").read_text(encoding="utf-8")
+    tokenizer, runs = Tokenizer.from_str(definition), []
+    run = sequence_packing.WordEncoder.run
+    monkeypatch.setattr(sequence_packing.WordEncoder, "run", lambda self, text: runs.append(text) or run(self, text))
+    encoder = sequence_packing.WordEncoder(definition)
+    every = "".join(map(chr, range(33, 0x250)))
+    for text in ["Élan élan. ÉLAN! élan!", " ".join(every), " ".join(f"A{c}." for c in every), "it's 'TIS don't.'s <|endoftext|>. x_y a1"]:
+        assert np.frombuffer(encoder.encode(text), "I").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert runs[:3] == ["élan", ".", "!"] and len(runs) == len(set(runs))
+
+
 def test_nothing_learned_gives_no_language(spark):
     docs = frame(spark, ["some text"])
     model = languages.learn(docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang")))
