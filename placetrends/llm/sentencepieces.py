@@ -11,6 +11,7 @@ gives the ids.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import groupby, pairwise
@@ -25,10 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placetrends.llm.corpus import read, small_batches
+from placetrends.llm.memory import Remembered
 from placetrends.llm.token_counts import BLANK, pre_tokens
 
 #: Characters of words, and pairs of tokens, that a worker remembers.
 REMEMBERED, PAIRS = 2**21, 2**20
+#: Letters, then signs: how many words end.
+LETTERS, SIGNS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", "!-/:-@[-`{-~"
+SIGNS_LAST = re.compile(f"( *[{LETTERS}]+)([{SIGNS}]+)")
+MIXED = re.compile(f"[{LETTERS}][{SIGNS}]")
 
 
 def merge_edges(piece: str, rank: dict[str, float]) -> tuple[list, list] | None:
@@ -83,9 +89,9 @@ class PrefixEncoder:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.follows: dict[int, bool] = {}
-        self.remembered: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.size = 0
+        # Without pieces across their border, letters and the signs behind them are encoded alone.
+        self.signs_alone = not any(map(MIXED.search, self.ids))
+        self.remembered = Remembered(self.word, REMEMBERED)
         self.ready = True
 
     def may_follow(self, left: int, right: int) -> bool:
@@ -121,6 +127,8 @@ class PrefixEncoder:
         return found[::-1]
 
     def word(self, word: str) -> bytes:
+        if self.signs_alone and (parts := SIGNS_LAST.fullmatch(word)):
+            return b"".join(map(self.remembered.__getitem__, parts.groups()))
         word = word.replace(" ", BLANK)
         if self.characters.issuperset(word):
             return array("i", self.tokens(word)).tobytes()
@@ -134,13 +142,7 @@ class PrefixEncoder:
         """The ids of a text as 32-bit numbers."""
         if not self.ready:
             self.prepare()
-        words = pre_tokens(text)
-        if self.size > REMEMBERED:  # words that don't come up again are forgotten next time
-            self.older, self.remembered, self.size = self.remembered, {}, 0
-        for word in set(words).difference(self.remembered):
-            self.remembered[word] = self.older.pop(word, None) or self.word(word)
-            self.size += len(word)
-        return b"".join(map(self.remembered.__getitem__, words))
+        return b"".join(map(self.remembered.__getitem__, pre_tokens(text)))
 
 
 class Decoder:
@@ -207,6 +209,11 @@ def encode(docs: DataFrame, model: bytes, end_id: int | None = None) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
+def numbers(ids: pa.ListScalar) -> list[int]:
+    """The numbers of a list without nulls. Taking them one by one is far slower."""
+    return ids.values.drop_null().to_numpy().tolist() if ids.is_valid else []
+
+
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Adds to rows with ``ids`` their ``text``, in place of any such column.
 
@@ -220,7 +227,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
         for batch in small_batches(batches):
-            texts = pa.array([decoder.decode(ids.as_py()) for ids in batch.column("ids")], pa.string())
+            texts = pa.array([decoder.decode(numbers(ids)) for ids in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decoded, StructType(list(encoded.schema)).add("text", "string"))

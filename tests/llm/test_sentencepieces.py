@@ -49,6 +49,14 @@ def test_forgotten_words_are_encoded_again(model, library, monkeypatch):
         assert encoder.encode(text) == array("i", library.encode(text)).tobytes()
 
 
+def test_words_share_their_encoded_letters(model, library, monkeypatch):
+    words, tokens = [], sentencepieces.PrefixEncoder.tokens
+    monkeypatch.setattr(sentencepieces.PrefixEncoder, "tokens", lambda self, word: words.append(word) or tokens(self, word))
+    text = "word word. word!? word!"
+    assert sentencepieces.PrefixEncoder(model).encode(text) == array("i", library.encode(text)).tobytes()
+    assert words == [f"{BLANK}word", ".", "!?", "!"]
+
+
 def test_decoder_gives_the_texts_of_the_library(model, library):
     decoder, choose = sentencepieces.Decoder(model), random.Random(6)
     for _ in range(5000):
